@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizlens import config
 from quizlens.functions.expressions import tokenize
+from quizlens.functions.kernels import heavy_hitter_summary
 from quizlens.operators.ordering import global_row_number
 from quizlens.schema import ATTEMPT_KEYS
 
@@ -59,27 +59,6 @@ def top_words(freq: DataFrame, n: int = config.TOP_WORDS_N) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "count")
 
 
-def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most k counters, subtracting the (k+1)-th count."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _partition_summary(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            acc = acc.add(pdf["word"].value_counts(), fill_value=0).astype("int64")
-            if len(acc) > 4 * k:
-                acc = _reduce_counters(acc, k)
-        acc = _reduce_counters(acc, k)
-        yield pd.DataFrame({"word": acc.index.astype(str), "count": acc.values.astype("int64")})
-    return summarise
-
-
 def approx_top_words(r: DataFrame, n: int = config.TOP_WORDS_N, counters: int = 2000,
                      col: str = "feedback") -> DataFrame:
     """Heavy-hitter estimate of the n most frequent words with bounded memory.
@@ -91,7 +70,7 @@ def approx_top_words(r: DataFrame, n: int = config.TOP_WORDS_N, counters: int =
     at most ``counters`` rows per partition cross the shuffle.
     """
     tokens = feedback_tokens(r, col)
-    summaries = tokens.mapInPandas(_partition_summary(counters), "word string, count long")
+    summaries = tokens.mapInPandas(heavy_hitter_summary(counters), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("_c"))
     # (counters+1)-th largest merged count: a one-row aggregate over a top-k.
     cut = (merged.orderBy(F.desc("_c")).limit(counters + 1)

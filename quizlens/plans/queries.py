@@ -18,7 +18,12 @@ from quizlens.operators import responses as R
 from quizlens.operators import scores as S
 from quizlens.operators import survey as V
 from quizlens.operators import text as T
-from quizlens.sources.tables import read_response_tables
+from quizlens.plans import ingest as IG
+from quizlens.plans import report as RP
+from quizlens.sinks.reports import CSV_OPTIONS, read_csv_report
+from quizlens.sinks.storage import new_run_folder
+from quizlens.sources import workbooks as W
+from quizlens.sources.tables import read_export_files, read_response_tables
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,3 +284,98 @@ def metrics_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
     return M.metrics_summary(responses(spark, folder))
+
+
+# Report files ------------------------------------------------------------------
+# Each writer publishes into a fresh folder inside the shared folder and returns
+# what it wrote, read back from the files.
+
+def _typed_csv(spark, version, columns, schema_of: DataFrame):
+    types = {f.name: f.dataType.simpleString() for f in schema_of.schema.fields}
+    ddl = ", ".join(f"`{c}` {types[c]}" for c in columns)
+    return spark.read.schema(ddl).options(**CSV_OPTIONS).option("multiLine", "true").csv(version)
+
+
+def timepoint_summary_reports(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "timepoint_summary_reports")
+    attempts = _attempts(spark, folder)
+    written = RP.timepoint_summary_reports(attempts, out)
+    parts = [_typed_csv(spark, v, S.ATTEMPT_COLUMNS, attempts) for v in written.values()]
+    return parts[0].unionByName(parts[1])
+
+
+def wide_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "wide_summary_report")
+    attempts = _attempts(spark, folder)
+    version = RP.wide_summary_report(attempts, out)
+    return _typed_csv(spark, version, S.WIDE_REPORT_COLUMNS, S.wide_report(attempts))
+
+
+def metrics_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "metrics_summary_report")
+    version = RP.metrics_summary_report(responses(spark, folder), out)
+    return read_csv_report(spark, version)
+
+
+def participant_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "participant_summary_report")
+    r = responses(spark, folder)
+    version = RP.participant_summary_report(r, out)
+    return _typed_csv(spark, version, P.PROFILE_COLUMNS, P.participant_profile(r))
+
+
+def top_words_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "top_words_report")
+    r = responses(spark, folder)
+    RP.top_words_report(r, out)
+    return T.top_words(T.word_frequency(r))
+
+
+def question_list_file(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "question_list_file")
+    r = responses(spark, folder)
+    RP.question_list_file(r, out)
+    return T.question_lines(T.question_catalog(T.distinct_questions(r)))
+
+
+def assessment_report(spark: SparkSession, folder: str) -> DataFrame:
+    quiz, survey = read_response_tables(spark, folder)
+    return RP.assessment_report(quiz, survey, new_run_folder(spark, "assessment_report"))
+
+
+# Ingest ------------------------------------------------------------------------
+
+def discover_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return W.discover_exports(read_export_files(spark, folder))
+
+
+def _decoded(spark, folder):
+    files = read_export_files(spark, folder)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return W.decode_exports(files, W.discover_exports(files), partitions)
+
+
+def validate_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return W.workbook_status(_decoded(spark, folder))
+
+
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return W.workbook_cells(_decoded(spark, folder))
+
+
+def export_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    files = read_export_files(spark, folder)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = new_run_folder(spark, "export_folder_ingest")
+    responses_df, _ = IG.export_folder_ingest(files, out, partitions)
+    return responses_df
+
+
+def response_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    quiz, survey = read_response_tables(spark, folder)
+    return IG.response_table_ingest(quiz, survey, new_run_folder(spark, "response_table_ingest"))
+
+
+def pseudonymized_export(spark: SparkSession, folder: str) -> DataFrame:
+    quiz, survey = read_response_tables(spark, folder)
+    return IG.pseudonymized_export(quiz, survey, new_run_folder(spark, "pseudonymized_export"))
