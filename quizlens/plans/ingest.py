@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlens.operators import responses as R
-from quizlens.schema import RESPONSE_COLUMNS
+from quizlens.schema import RESPONSE_COLUMNS, RESPONSE_SCHEMA
 from quizlens.sinks.storage import publish_table, read_published
 from quizlens.sources import workbooks as W
 
@@ -47,7 +47,7 @@ def response_table_ingest(quiz: DataFrame, survey: DataFrame, out: str) -> DataF
     R.check_required_columns(quiz, survey)
     r = R.conform_responses(quiz, survey)
     publish_table(r, out, partition_by=("session", "timepoint"))
-    return read_published(r.sparkSession, out).select(*RESPONSE_COLUMNS)
+    return read_published(r.sparkSession, out, schema=RESPONSE_SCHEMA).select(*RESPONSE_COLUMNS)
 
 
 def pseudonymized_export(quiz: DataFrame, survey: DataFrame, out: str, salt: str = "",
@@ -60,4 +60,4 @@ def pseudonymized_export(quiz: DataFrame, survey: DataFrame, out: str, salt: str
 
 def read_responses(spark: SparkSession, base: str) -> DataFrame:
     """The current version of a published response table."""
-    return read_published(spark, base).select(*RESPONSE_COLUMNS)
+    return read_published(spark, base, schema=RESPONSE_SCHEMA).select(*RESPONSE_COLUMNS)

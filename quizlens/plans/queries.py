@@ -20,7 +20,7 @@ from quizlens.operators import survey as V
 from quizlens.operators import text as T
 from quizlens.plans import ingest as IG
 from quizlens.plans import report as RP
-from quizlens.sinks.reports import CSV_OPTIONS, read_csv_report
+from quizlens.sinks.reports import CSV_READ_OPTIONS, read_csv_report
 from quizlens.sinks.storage import new_run_folder
 from quizlens.sources import workbooks as W
 from quizlens.sources.tables import read_export_files, read_response_tables
@@ -293,7 +293,7 @@ def metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
 def _typed_csv(spark, version, columns, schema_of: DataFrame):
     types = {f.name: f.dataType.simpleString() for f in schema_of.schema.fields}
     ddl = ", ".join(f"`{c}` {types[c]}" for c in columns)
-    return spark.read.schema(ddl).options(**CSV_OPTIONS).option("multiLine", "true").csv(version)
+    return spark.read.schema(ddl).options(**CSV_READ_OPTIONS).csv(version)
 
 
 def timepoint_summary_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,3 +379,36 @@ def response_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_export(spark: SparkSession, folder: str) -> DataFrame:
     quiz, survey = read_response_tables(spark, folder)
     return IG.pseudonymized_export(quiz, survey, new_run_folder(spark, "pseudonymized_export"))
+
+
+# Incremental jobs --------------------------------------------------------------
+# Each reads the tables as streams into a fresh folder, runs until every
+# available row is processed, and returns the resulting table.
+
+def live_attempt_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from quizlens.streaming import live
+    from quizlens.streaming.batches import stream_table
+    out = new_run_folder(spark, "live_attempt_scores")
+    q = live.start_live_attempt_scores(stream_table(spark, folder, "quiz_sheets"),
+                                       stream_table(spark, folder, "survey_sheets"), out)
+    q.awaitTermination()
+    return live.current_attempt_scores(spark, out)
+
+
+def live_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    from quizlens.streaming import live
+    from quizlens.streaming.batches import stream_table
+    out = new_run_folder(spark, "live_top_words")
+    q = live.start_live_word_counts(stream_table(spark, folder, "quiz_sheets"),
+                                    stream_table(spark, folder, "survey_sheets"), out)
+    q.awaitTermination()
+    return live.current_top_words(spark, out)
+
+
+def export_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from quizlens.streaming import exports
+    from quizlens.streaming.batches import stream_table
+    out = new_run_folder(spark, "export_stream_ingest")
+    q = exports.start_export_stream_ingest(stream_table(spark, folder, "export_files"), out)
+    q.awaitTermination()
+    return exports.ingested_responses(spark, out)

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from quizlens.sinks.storage import publish_table
 
 # CSV options: quote with '"' and escape quotes by doubling; keep spaces; nulls
-# as empty fields.
+# as empty fields and empty strings as "" so the two stay apart.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
@@ -27,6 +27,12 @@ CSV_OPTIONS = {
 }
 
 
+# Reading back: an unquoted empty field is null, a quoted "" is an empty string.
+# The reader maps unquoted empty fields to its null marker, so a marker that can
+# never occur in text keeps the two apart.
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="", multiLine="true")
+
+
 def write_csv_report(df: DataFrame, base: str, order_by: tuple = (),
                      single_file: bool = False) -> str:
     """Publish a headed CSV report in the given row order; returns the version folder.
@@ -43,7 +49,7 @@ def write_csv_report(df: DataFrame, base: str, order_by: tuple = (),
 
 def read_csv_report(spark, version: str) -> DataFrame:
     """Read a written CSV report back as strings (header row removed)."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(version)
+    return spark.read.options(**CSV_READ_OPTIONS).csv(version)
 
 
 def write_question_list(lines: DataFrame, base: str) -> str:

@@ -83,9 +83,32 @@ def current_version(spark: SparkSession, base: str) -> str | None:
 
 
 def read_published(spark: SparkSession, base: str, fmt: str = "parquet",
-                   options: dict | None = None) -> DataFrame:
-    """The current complete version of a published table."""
+                   options: dict | None = None, schema=None) -> DataFrame:
+    """The current complete version of a published table.
+
+    Give ``schema`` for partitioned tables so partition values keep their
+    types (a session '03' stays text).
+    """
     version = current_version(spark, base)
     if version is None:
         raise FileNotFoundError(f"no published table at {base}")
-    return spark.read.format(fmt).options(**(options or {})).load(version)
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(version)
+
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def write_marker(spark: SparkSession, folder: str, name: str = COMMIT_MARKER) -> None:
+    """Create an empty marker file that commits everything written under ``folder``."""
+    fs, p = _fs(spark, f"{folder.rstrip('/')}/{name}")
+    fs.create(p, False).close()
+
+
+def committed_folders(spark: SparkSession, pattern: str,
+                      marker: str = COMMIT_MARKER) -> list[str]:
+    """Folders matching ``pattern`` that hold the commit marker, sorted by name."""
+    found = list_names(spark, f"{pattern.rstrip('/')}/{marker}")
+    return sorted(m.rsplit("/", 1)[0] for m in found)

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("quiz_sheets", "survey_sheets")
+TABLES = ("quiz_sheets", "survey_sheets", "export_files")
 
 
 def duck_result(folder: str, sql: str) -> pd.DataFrame:
@@ -25,7 +25,8 @@ def _norm_value(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits) + 0.0
+        v = round(v, digits) + 0.0
+        return int(v) if v.is_integer() and abs(v) < 2 ** 53 else v
     if isinstance(v, (np.floating,)):
         return _norm_value(float(v), digits)
     if isinstance(v, (np.integer,)):
