@@ -9,8 +9,12 @@ from quizlens import config
 from quizlens.functions.expressions import r2, safe_percent
 from quizlens.operators.responses import knowledge_rows
 
-_CORRECT = F.count_if(F.col("is_correct"))
-_KNOWN = F.count("is_correct")
+def _correct():
+    return F.count_if(F.col("is_correct"))
+
+
+def _known():
+    return F.count("is_correct")
 
 
 def topic_accuracy(r: DataFrame) -> DataFrame:
@@ -19,7 +23,7 @@ def topic_accuracy(r: DataFrame) -> DataFrame:
     A group without knowledge rows (a survey-only topic) appears with null.
     """
     return (r.groupBy("topic", "timepoint")
-            .agg(_CORRECT.alias("_c"), _KNOWN.alias("_n"))
+            .agg(_correct().alias("_c"), _known().alias("_n"))
             .select("topic", "timepoint", r2(safe_percent("_c", "_n")).alias("pct_correct")))
 
 
@@ -40,7 +44,7 @@ def question_accuracy(r: DataFrame) -> DataFrame:
     """Unrounded percent correct per exact question text, all tests pooled."""
     return (knowledge_rows(r).filter(F.col("question").isNotNull())
             .groupBy("question")
-            .agg(F.count(F.lit(1)).alias("n"), _CORRECT.alias("_c"))
+            .agg(F.count(F.lit(1)).alias("n"), _correct().alias("_c"))
             .select("question", "n", safe_percent("_c", "n").alias("pct_correct")))
 
 
@@ -51,7 +55,7 @@ def topic_difficulty(r: DataFrame) -> DataFrame:
     row per rule plus the default topic.
     """
     by_topic = (knowledge_rows(r).groupBy("topic")
-                .agg(_CORRECT.alias("_c"), _KNOWN.alias("_n"))
+                .agg(_correct().alias("_c"), _known().alias("_n"))
                 .select("topic", r2(safe_percent("_c", "_n")).alias("pct_correct")))
     w = Window.orderBy("pct_correct", "topic")
     return by_topic.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -61,7 +65,7 @@ def test_question_accuracy(r: DataFrame) -> DataFrame:
     """Unrounded percent correct per question within each test."""
     return (knowledge_rows(r).filter(F.col("question").isNotNull())
             .groupBy("session", "timepoint", "question")
-            .agg(F.count(F.lit(1)).alias("n"), _CORRECT.alias("_c"))
+            .agg(F.count(F.lit(1)).alias("n"), _correct().alias("_c"))
             .select("session", "timepoint", "question", "n",
                     safe_percent("_c", "n").alias("pct_correct")))
 
@@ -117,7 +121,7 @@ def topic_mastery(r: DataFrame, threshold: float = config.MASTERY_THRESHOLD) ->
     """
     shares = (knowledge_rows(r).filter(F.col("player").isNotNull())
               .groupBy("topic", "player")
-              .agg(_CORRECT.alias("_c"), F.count(F.lit(1)).alias("_n"))
+              .agg(_correct().alias("_c"), F.count(F.lit(1)).alias("_n"))
               .select("topic", (F.col("_c") / F.col("_n")).alias("share")))
     meets = F.when(F.lit(100.0) * F.col("share") >= F.lit(float(threshold)), 1).otherwise(0)
     return (shares.groupBy("topic")
@@ -130,6 +134,6 @@ def topic_mastery(r: DataFrame, threshold: float = config.MASTERY_THRESHOLD) ->
 def test_topic_accuracy(r: DataFrame) -> DataFrame:
     """r2 percent correct per (session, timepoint, topic) over knowledge rows."""
     return (knowledge_rows(r).groupBy("session", "timepoint", "topic")
-            .agg(F.count(F.lit(1)).alias("n"), _CORRECT.alias("_c"))
+            .agg(F.count(F.lit(1)).alias("n"), _correct().alias("_c"))
             .select("session", "timepoint", "topic", "n",
                     r2(safe_percent("_c", "n")).alias("pct_correct")))

@@ -13,8 +13,12 @@ from quizlens.functions.expressions import ceil_to_step, keyword_match, non_blan
 from quizlens.operators.responses import likert_rows
 from quizlens.schema import ATTEMPT_KEYS
 
-_PRE = F.col("timepoint") == "pre"
-_POST = F.col("timepoint") == "post"
+def _pre():
+    return F.col("timepoint") == "pre"
+
+
+def _post():
+    return F.col("timepoint") == "post"
 
 
 def construct_ids(constructs: Sequence[Construct], question: str = "question"):
@@ -48,10 +52,10 @@ def likert_metrics(r: DataFrame,
     rated = score.isNotNull()
     top = F.when(rated, score.isin(tops).cast("int"))
     agg = (matched.groupBy("construct")
-           .agg(F.avg(F.when(_PRE, score)).alias("_mb"),
-                F.avg(F.when(_POST, score)).alias("_ma"),
-                F.avg(F.when(_PRE, top)).alias("_tb"),
-                F.avg(F.when(_POST, top)).alias("_ta")))
+           .agg(F.avg(F.when(_pre(), score)).alias("_mb"),
+                F.avg(F.when(_post(), score)).alias("_ma"),
+                F.avg(F.when(_pre(), top)).alias("_tb"),
+                F.avg(F.when(_post(), top)).alias("_ta")))
     order = {c.id: i for i, c in enumerate(constructs)}
     pos = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
     return agg.select(
@@ -68,7 +72,7 @@ def pooled_construct_scores(r: DataFrame,
                             groups: Sequence[Construct] = config.CONFIDENCE_GROUPS
                             ) -> DataFrame:
     """Post ratings of the confidence groups, a row once per group it matches."""
-    rows = likert_rows(r).filter(_POST)
+    rows = likert_rows(r).filter(_post())
     return rows.select(F.explode(construct_ids(groups)).alias("construct"),
                        "file_name", "row_no", "player", "likert_score")
 
@@ -92,7 +96,7 @@ def confidence_attainment(r: DataFrame,
     broadcast of exactly one row.
     """
     target = confidence_target(pooled_construct_scores(r, groups), step).select("target")
-    per_player = (likert_rows(r).filter(_POST & F.col("player").isNotNull() & _any_group(groups))
+    per_player = (likert_rows(r).filter(_post() & F.col("player").isNotNull() & _any_group(groups))
                   .groupBy("player").agg(F.avg("likert_score").alias("_m")))
     meets = F.when(F.col("_m") >= F.col("target"), 1).otherwise(0)
     stats = (per_player.crossJoin(F.broadcast(target))
@@ -114,10 +118,10 @@ def rating_pairs(r: DataFrame,
     rows = likert_rows(r).filter(keyword_match("question", keywords))
     counts = (rows.groupBy("player", "timepoint", "likert_score")
               .agg(F.count(F.lit(1)).alias("_n")))
-    pre = counts.filter(_PRE).select(F.col("player").alias("_pp"),
+    pre = counts.filter(_pre()).select(F.col("player").alias("_pp"),
                                      F.col("likert_score").alias("before"),
                                      F.col("_n").alias("_nb"))
-    post = counts.filter(_POST).select(F.col("player").alias("_pa"),
+    post = counts.filter(_post()).select(F.col("player").alias("_pa"),
                                        F.col("likert_score").alias("after"),
                                        F.col("_n").alias("_na"))
     pairs = pre.join(post, pre["_pp"].eqNullSafe(post["_pa"]))
@@ -141,8 +145,8 @@ def construct_change(r: DataFrame,
     rows = likert_rows(r).filter(F.col("player").isNotNull() & _any_group(groups))
     score = F.col("likert_score")
     g = (rows.groupBy("player")
-         .agg(F.avg(F.when(_PRE, score)).alias("mean_pre"),
-              F.avg(F.when(_POST, score)).alias("mean_post")))
+         .agg(F.avg(F.when(_pre(), score)).alias("mean_pre"),
+              F.avg(F.when(_post(), score)).alias("mean_post")))
     return g.withColumn("change", F.col("mean_post") - F.col("mean_pre"))
 
 
@@ -155,7 +159,7 @@ def mean_construct_change(change: DataFrame) -> DataFrame:
 def planned_change_rate(r: DataFrame,
                         keywords: Iterable[str] = config.PLANNED_CHANGE_KEYWORDS) -> DataFrame:
     """Among post answers to the improvement item with a planned change, percent non-blank."""
-    rows = r.filter(_POST & keyword_match("question", keywords)
+    rows = r.filter(_post() & keyword_match("question", keywords)
                     & F.col("planned_change").isNotNull())
     return rows.agg(F.count(F.lit(1)).alias("n"),
                     r2(F.lit(100.0) * F.avg(non_blank("planned_change").cast("int")))
