@@ -20,12 +20,15 @@ from quizlens.schema import RESPONSE_COLUMNS, RESPONSE_SCHEMA
 from quizlens.sources import workbooks as W
 from quizlens.streaming.batches import read_batches, write_batch_outputs
 
+BINARY_FILE_SCHEMA = ("path string, modificationTime timestamp, length bigint, "
+                      "content binary")
 STATUS_SCHEMA = "path string, file_name string, status string, error string, n_rows bigint"
 
 
 def landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Files landing under ``folder`` (recursively), late files included."""
     return (spark.readStream.format("binaryFile")
+            .schema(BINARY_FILE_SCHEMA)
             .option("recursiveFileLookup", "true")
             .option("maxFileAge", "36500d")
             .load(folder)
