@@ -40,22 +40,33 @@ def likert_metrics(r: DataFrame,
                    top_box: Iterable[int] = config.TOP_BOX) -> DataFrame:
     """Per construct: mean rating before/after, percent increase and top-box shares.
 
-    One pass for all constructs: each row is exploded into the constructs its
-    question matches (at most ``len(constructs)`` copies, only for matching
-    rows) and a single grouped aggregate computes every metric.  A construct
-    appears when any row's question matches, even if no rating does.
+    Responses are first counted per (question, timepoint, rating), a
+    map-side-combined aggregate with one row per distinct question and
+    answer level, so keyword matching runs on that small table instead of on
+    every response.  Each counted row is exploded into the constructs its
+    question matches and one grouped aggregate computes every metric as
+    count-weighted means.  A construct appears when any row's question
+    matches, even if no rating does.
     """
     tops = list(top_box)
-    matched = (r.select("timepoint", "likert_score",
-                        F.explode(construct_ids(constructs)).alias("construct")))
-    score = F.col("likert_score")
+    counted = (r.groupBy("question", "timepoint", "likert_score")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    matched = counted.select("timepoint", "likert_score", "_n",
+                             F.explode(construct_ids(constructs)).alias("construct"))
+    score, n = F.col("likert_score"), F.col("_n")
     rated = score.isNotNull()
-    top = F.when(rated, score.isin(tops).cast("int"))
+
+    def weighted_mean(cond, value):
+        num = F.sum(F.when(cond & rated, value * n))
+        den = F.sum(F.when(cond & rated, n))
+        return F.try_divide(num.cast("double"), den.cast("double"))
+
+    top = score.isin(tops).cast("int")
     agg = (matched.groupBy("construct")
-           .agg(F.avg(F.when(_pre(), score)).alias("_mb"),
-                F.avg(F.when(_post(), score)).alias("_ma"),
-                F.avg(F.when(_pre(), top)).alias("_tb"),
-                F.avg(F.when(_post(), top)).alias("_ta")))
+           .agg(weighted_mean(_pre(), score).alias("_mb"),
+                weighted_mean(_post(), score).alias("_ma"),
+                weighted_mean(_pre(), top).alias("_tb"),
+                weighted_mean(_post(), top).alias("_ta")))
     order = {c.id: i for i, c in enumerate(constructs)}
     pos = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
     return agg.select(

@@ -21,14 +21,15 @@ from quizlens.operators import text as T
 from quizlens.plans import ingest as IG
 from quizlens.plans import report as RP
 from quizlens.sinks.reports import CSV_READ_OPTIONS, read_csv_report
-from quizlens.sinks.storage import new_run_folder
+from quizlens.schema import RESPONSE_SCHEMA
+from quizlens.sinks.storage import new_run_folder, publish_table, read_published
 from quizlens.sources import workbooks as W
 from quizlens.sources.tables import read_export_files, read_response_tables
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
     """The typed response table of a folder's quiz and survey tables."""
-    quiz, survey = read_response_tables(spark, folder)
+    quiz, survey = read_response_tables(spark, folder, spread=True)
     return R.conform_responses(quiz, survey)
 
 
@@ -47,39 +48,39 @@ def conform_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_from_filename(spark: SparkSession, folder: str) -> DataFrame:
-    return R.file_tags(*read_response_tables(spark, folder))
+    return R.file_tags(*read_response_tables(spark, folder, spread=True))
 
 
 def union_exports(spark: SparkSession, folder: str) -> DataFrame:
-    return R.union_exports(*read_response_tables(spark, folder))
+    return R.union_exports(*read_response_tables(spark, folder, spread=True))
 
 
 def correctness_flag(spark: SparkSession, folder: str) -> DataFrame:
-    return R.correctness_flags(*read_response_tables(spark, folder))
+    return R.correctness_flags(*read_response_tables(spark, folder, spread=True))
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    return R.coerce_numeric(*read_response_tables(spark, folder))
+    return R.coerce_numeric(*read_response_tables(spark, folder, spread=True))
 
 
 def question_number(spark: SparkSession, folder: str) -> DataFrame:
-    return R.question_numbers(*read_response_tables(spark, folder))
+    return R.question_numbers(*read_response_tables(spark, folder, spread=True))
 
 
 def likert_encode(spark: SparkSession, folder: str) -> DataFrame:
-    return R.likert_answers(*read_response_tables(spark, folder))
+    return R.likert_answers(*read_response_tables(spark, folder, spread=True))
 
 
 def classify_topic(spark: SparkSession, folder: str) -> DataFrame:
-    return R.question_topics(*read_response_tables(spark, folder))
+    return R.question_topics(*read_response_tables(spark, folder, spread=True))
 
 
 def pseudonymize(spark: SparkSession, folder: str) -> DataFrame:
-    return R.player_pseudonyms(*read_response_tables(spark, folder))
+    return R.player_pseudonyms(*read_response_tables(spark, folder, spread=True))
 
 
 def mask_survey_rows(spark: SparkSession, folder: str) -> DataFrame:
-    quiz, survey = read_response_tables(spark, folder)
+    quiz, survey = read_response_tables(spark, folder, spread=True)
     return R.mask_survey_rows(R.conform_responses(quiz, survey, keep_raw_flag=True))
 
 
@@ -104,11 +105,11 @@ def timepoint_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return A.response_quality_audit(*read_response_tables(spark, folder))
+    return A.response_quality_audit(*read_response_tables(spark, folder, spread=True))
 
 
 def duplicate_export_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return A.duplicate_export_audit(*read_response_tables(spark, folder))
+    return A.duplicate_export_audit(*read_response_tables(spark, folder, spread=True))
 
 
 # Scores ------------------------------------------------------------------------
@@ -282,8 +283,20 @@ def metrics_long(spark: SparkSession, folder: str) -> DataFrame:
     return M.metrics_long(D.topic_improvement(D.topic_accuracy(responses(spark, folder))))
 
 
+def materialized_responses(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The typed response table written once to a run folder and read back.
+
+    For jobs with many aggregates over the same responses: each then scans
+    compact typed columns instead of re-deriving them from raw text, and the
+    lineage is cut at the written table.
+    """
+    base = f"{new_run_folder(spark, job)}/responses"
+    publish_table(responses(spark, folder), base)
+    return read_published(spark, base, schema=RESPONSE_SCHEMA)
+
+
 def metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return M.metrics_summary(responses(spark, folder))
+    return M.metrics_summary(materialized_responses(spark, folder, "metrics_summary"))
 
 
 # Report files ------------------------------------------------------------------
@@ -339,7 +352,7 @@ def question_list_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assessment_report(spark: SparkSession, folder: str) -> DataFrame:
-    quiz, survey = read_response_tables(spark, folder)
+    quiz, survey = read_response_tables(spark, folder, spread=True)
     return RP.assessment_report(quiz, survey, new_run_folder(spark, "assessment_report"))
 
 
@@ -372,12 +385,12 @@ def export_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    quiz, survey = read_response_tables(spark, folder)
+    quiz, survey = read_response_tables(spark, folder, spread=True)
     return IG.response_table_ingest(quiz, survey, new_run_folder(spark, "response_table_ingest"))
 
 
 def pseudonymized_export(spark: SparkSession, folder: str) -> DataFrame:
-    quiz, survey = read_response_tables(spark, folder)
+    quiz, survey = read_response_tables(spark, folder, spread=True)
     return IG.pseudonymized_export(quiz, survey, new_run_folder(spark, "pseudonymized_export"))
 
 

@@ -19,14 +19,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """One Parquet table ``{folder}/{name}.parquet``.
+
+    With ``spread``, a table stored in fewer splits than the cluster has
+    cores (a small table in one row group) is spread round-robin over the
+    cores, so the row-level typing that follows runs in parallel.  Large
+    tables already have many splits and are left as they are.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
-def read_response_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_response_tables(spark: SparkSession, folder: str,
+                         spread: bool = False) -> tuple[DataFrame, DataFrame]:
     """The quiz and survey response tables of a folder."""
-    return read_table(spark, folder, QUIZ_TABLE), read_table(spark, folder, SURVEY_TABLE)
+    return (read_table(spark, folder, QUIZ_TABLE, spread),
+            read_table(spark, folder, SURVEY_TABLE, spread))
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
