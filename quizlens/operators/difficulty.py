@@ -137,3 +137,26 @@ def test_topic_accuracy(r: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), _correct().alias("_c"))
             .select("session", "timepoint", "topic", "n",
                     r2(safe_percent("_c", "n")).alias("pct_correct")))
+
+
+def question_discrimination(r: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per question: how well answering it correctly separates strong from weak attempts.
+
+    discrimination is the point-biserial correlation (Pearson's r with the 0/1
+    correct flag) between a response's correctness and its attempt's percent
+    correct, over knowledge rows with a player.  Attempts are aggregated
+    first and joined back on the attempt key (AQE splits a hot attempt such
+    as a shared nickname); the correlation is a mergeable aggregate.  Null
+    when either side has no variance.
+    """
+    keys = ["player", "session", "timepoint"]
+    rows = (knowledge_rows(r).filter(F.col("player").isNotNull() & F.col("question").isNotNull())
+            .select(*keys, "question", F.col("is_correct").cast("double").alias("_x")))
+    scores = attempts.select(*keys, F.col("pct_correct").alias("_y"))
+    joined = rows.join(scores, keys)
+    corr = F.try_divide(F.covar_pop("_x", "_y"),
+                        F.stddev_pop("_x") * F.stddev_pop("_y"))
+    return (joined.groupBy("question")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("_p"), corr.alias("_r"))
+            .select("question", "n", r2(F.lit(100.0) * F.col("_p")).alias("pct_correct"),
+                    F.when(~F.isnan("_r"), F.col("_r")).alias("discrimination")))

@@ -240,3 +240,22 @@ WIDE_REPORT_COLUMNS = WIDE_SUMMARY_COLUMNS + (
     "score_change", "improved_flag", "percentile_before", "percentile_after",
     "meets_target_before", "meets_target_after",
 )
+
+
+def paired_score_change(wide: DataFrame) -> DataFrame:
+    """Per session, score change over participants with both a pre and a post attempt.
+
+    Unlike the cohort KPIs (a difference of unpaired means), every figure
+    here uses the same paired participants on both sides.
+    """
+    paired = wide.filter(F.col("final_score_pre").isNotNull()
+                         & F.col("final_score_post").isNotNull())
+    change = F.col("final_score_post") - F.col("final_score_pre")
+    return (paired.groupBy("session", "session_name")
+            .agg(F.count(F.lit(1)).alias("paired"),
+                 F.avg("final_score_pre").alias("_b"), F.avg("final_score_post").alias("_a"),
+                 F.avg(change).alias("_c"),
+                 F.avg(F.when(change > 0, 1).otherwise(0)).alias("_i"))
+            .select("session", "session_name", "paired", r2("_b").alias("mean_before"),
+                    r2("_a").alias("mean_after"), r2("_c").alias("mean_change"),
+                    r2(F.lit(100.0) * F.col("_i")).alias("pct_improved")))

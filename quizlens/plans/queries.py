@@ -150,6 +150,10 @@ def session_score_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return S.session_score_kpis(_wide(spark, folder))
 
 
+def paired_score_change(spark: SparkSession, folder: str) -> DataFrame:
+    return S.paired_score_change(_wide(spark, folder))
+
+
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
     return S.approx_distinct_players(responses(spark, folder))
 
@@ -193,6 +197,11 @@ def test_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return D.test_extremes(D.test_question_accuracy(responses(spark, folder)))
 
 
+def question_discrimination(spark: SparkSession, folder: str) -> DataFrame:
+    r = responses(spark, folder)
+    return D.question_discrimination(r, S.attempt_summary(r))
+
+
 def topic_mastery(spark: SparkSession, folder: str) -> DataFrame:
     return D.topic_mastery(responses(spark, folder))
 
