@@ -130,12 +130,25 @@ def target_flags(spark: SparkSession, folder: str) -> DataFrame:
     return S.target_flags(_wide(spark, folder))
 
 
+def materialized_attempts(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The attempt summary written once to a run folder and read back.
+
+    Percentile jobs use the attempts twice (score distribution and the join
+    back); Catalyst prunes the two uses differently, so without this each
+    would scan and type the responses again.
+    """
+    base = f"{new_run_folder(spark, job)}/attempts"
+    publish_table(_attempts(spark, folder), base)
+    return read_published(spark, base)
+
+
 def score_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return S.score_percentiles(_attempts(spark, folder))
+    return S.score_percentiles(materialized_attempts(spark, folder, "score_percentiles"))
 
 
 def approx_score_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return S.approx_score_percentiles(_attempts(spark, folder))
+    return S.approx_score_percentiles(
+        materialized_attempts(spark, folder, "approx_score_percentiles"))
 
 
 def cohort_score_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +173,7 @@ def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_report(spark: SparkSession, folder: str) -> DataFrame:
     """Wide summary with score change, percentiles and target flags."""
-    return S.wide_report(_attempts(spark, folder))
+    return S.wide_report(materialized_attempts(spark, folder, "wide_report"))
 
 
 # Difficulty --------------------------------------------------------------------
@@ -328,7 +341,7 @@ def timepoint_summary_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "wide_summary_report")
-    attempts = _attempts(spark, folder)
+    attempts = materialized_attempts(spark, folder, "wide_summary_report")
     version = RP.wide_summary_report(attempts, out)
     return _typed_csv(spark, version, S.WIDE_REPORT_COLUMNS, S.wide_report(attempts))
 

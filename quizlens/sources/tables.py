@@ -23,15 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     """One Parquet table ``{folder}/{name}.parquet``.
 
     With ``spread``, a table stored in fewer splits than the cluster has
-    cores (a small table in one row group) is spread round-robin over the
-    cores, so the row-level typing that follows runs in parallel.  Large
-    tables already have many splits and are left as they are.
+    cores (a small table in one row group) is hash-spread over the cores by
+    (file_name, row_no), so the row-level typing that follows runs in
+    parallel; hashing keeps the split deterministic on retries without the
+    sort a round-robin split needs.  Large tables already have many splits
+    and are left as they are.
     """
     df = spark.read.parquet(table_path(folder, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        if df.rdd.getNumPartitions() < cores and "file_name" in df.columns:
+            df = df.repartition(cores, "file_name", "row_no")
     return df
 
 
