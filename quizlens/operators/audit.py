@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizlens.functions.expressions import parse_decimal
-from quizlens.operators.responses import SOURCE_QUIZ, SOURCE_SURVEY, union_exports
+from quizlens.operators.responses import SOURCE_QUIZ, union_exports
 
 _IGNORED = ("source", "file_name", "exported_at")
 

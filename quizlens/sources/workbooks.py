@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quizlens import config
 from quizlens.functions.kernels import DECODED_SCHEMA, decode_workbooks
-from quizlens.schema import HEADER_TO_COLUMN, VERDICT_HEADER
+from quizlens.schema import HEADER_TO_COLUMN
 
 STATUS_COLUMNS = ("path", "file_name", "status", "error", "n_rows")
 CELL_COLUMNS = ("path", "file_name", "row_no", "header", "value", "has_verdict")
@@ -105,5 +105,3 @@ def sheet_rows(cells: DataFrame, files: DataFrame,
     times = files.select("path", F.col("modification_time").alias("exported_at"))
     return rows.join(times, "path")
 
-
-VERDICT = VERDICT_HEADER

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlens.sinks.storage import _stamp, committed_folders, write_marker
+from quizlens.sinks.storage import _fs, _stamp, committed_folders, write_marker
 
 BATCH_COL = "_batch_id"
 
@@ -75,12 +75,11 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    from quizlens.sinks.storage import _fs
     fs, p = _fs(spark, path)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-__all__ = ["BATCH_COL", "Window", "batch_writer", "committed_attempts", "latest_per_key",
+__all__ = ["BATCH_COL", "batch_writer", "committed_attempts", "latest_per_key",
            "read_batches", "stream_table", "write_batch_outputs"]
