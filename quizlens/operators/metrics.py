@@ -83,9 +83,14 @@ def _threshold_text(threshold: float) -> str:
 
 def metrics_summary(r: DataFrame, target: float = config.TARGET_SCORE,
                     threshold: float = config.MASTERY_THRESHOLD,
-                    has_planned_change: bool = True) -> DataFrame:
-    """All KPI blocks in report order: (block, position, metric, value, value_text)."""
-    attempts = S.attempt_summary(r)
+                    has_planned_change: bool = True,
+                    attempts: DataFrame | None = None) -> DataFrame:
+    """All KPI blocks in report order: (block, position, metric, value, value_text).
+
+    ``attempts`` may pass an already computed attempt summary of ``r``.
+    """
+    if attempts is None:
+        attempts = S.attempt_summary(r)
     wide = S.wide_summary(attempts)
     blocks = []
 

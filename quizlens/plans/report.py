@@ -65,9 +65,9 @@ def wide_summary_report(attempts: DataFrame, out: str,
                             order_by=("Player", "session"))
 
 
-def metrics_summary_report(r: DataFrame, out: str) -> str:
-    return write_csv_report(M.metrics_csv_rows(M.metrics_summary(r)), f"{out}/metrics_summary",
-                            single_file=True)
+def metrics_summary_report(r: DataFrame, out: str, attempts: DataFrame | None = None) -> str:
+    kpi = M.metrics_summary(r, attempts=attempts)
+    return write_csv_report(M.metrics_csv_rows(kpi), f"{out}/metrics_summary", single_file=True)
 
 
 def participant_summary_report(r: DataFrame, out: str, has_text: tuple[str, ...] = (
@@ -121,7 +121,7 @@ def assessment_report(quiz: DataFrame, survey: DataFrame, out: str) -> DataFrame
     versions = {"question_list": question_list_file(r, out)}
     versions.update(timepoint_summary_reports(attempts, out))
     versions["wide_summary"] = wide_summary_report(attempts, out)
-    versions["metrics_summary"] = metrics_summary_report(r, out)
+    versions["metrics_summary"] = metrics_summary_report(r, out, attempts)
     text = _supplied_text(quiz, survey)
     versions["participant_summary"] = participant_summary_report(r, out, text)
     if "feedback" in text:
