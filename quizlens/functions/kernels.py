@@ -84,6 +84,38 @@ def _read_member(zf: zipfile.ZipFile, name: str) -> bytes:
     return zf.read(info)
 
 
+def _open_member(zf: zipfile.ZipFile, name: str):
+    try:
+        info = zf.getinfo(name)
+    except KeyError as exc:
+        raise UnreadableWorkbook(f"missing part {name}") from exc
+    if info.file_size > MAX_PART_BYTES:
+        raise UnreadableWorkbook(f"part {name} too large")
+    return zf.open(info)
+
+
+def _cell_value(c, shared: list[str] | None) -> tuple[str | None, bool]:
+    """(text, is_text) of one <c> element; (None, False) for an empty cell."""
+    typ = c.get("t", "n")
+    if typ == "inlineStr":
+        is_el = next((x for x in c if _local(x.tag) == "is"), None)
+        return (_text_of(is_el), True) if is_el is not None else (None, False)
+    v_el = next((x for x in c if _local(x.tag) == "v"), None)
+    if v_el is None or v_el.text is None:
+        return None, False
+    raw = v_el.text
+    if typ == "s":
+        idx = int(raw)
+        if shared is None or idx >= len(shared):
+            raise UnreadableWorkbook("shared string index out of range")
+        return shared[idx], True
+    if typ == "b":
+        return ("TRUE" if raw.strip() in ("1", "true") else "FALSE"), False
+    if typ in ("str", "e"):
+        return raw, True
+    return format_number(raw), False
+
+
 def _resolve(base_dir: str, target: str) -> str:
     if target.startswith("/"):
         return target.lstrip("/")
@@ -182,11 +214,12 @@ def first_sheet_cells(content: bytes):
     sheet_part = wb_rels[rid][1]
     shared_part = next((t for typ, t in wb_rels.values() if typ == _REL_SHARED), None)
     shared = _shared_strings(zf, shared_part)
-    root = ET.fromstring(_read_member(zf, sheet_part))
     cells = []
     rows_with_cells = set()
     row_counter = 0
-    for row in root.iter():
+    # Stream the sheet: each <row> is decoded and then cleared, so memory holds
+    # the decoded cells, not the XML tree of the whole sheet.
+    for _, row in ET.iterparse(_open_member(zf, sheet_part), events=("end",)):
         if _local(row.tag) != "row":
             continue
         r_attr = row.get("r")
@@ -198,32 +231,12 @@ def first_sheet_cells(content: bytes):
             ref = c.get("r")
             m = _CELL_REF.match(ref) if ref else None
             col_counter = _col_index(m.group(1)) if m else col_counter + 1
-            typ = c.get("t", "n")
-            value = None
-            is_text = False
-            if typ == "inlineStr":
-                is_el = next((x for x in c if _local(x.tag) == "is"), None)
-                if is_el is not None:
-                    value, is_text = _text_of(is_el), True
-            else:
-                v_el = next((x for x in c if _local(x.tag) == "v"), None)
-                if v_el is not None and v_el.text is not None:
-                    raw = v_el.text
-                    if typ == "s":
-                        idx = int(raw)
-                        if shared is None or idx >= len(shared):
-                            raise UnreadableWorkbook("shared string index out of range")
-                        value, is_text = shared[idx], True
-                    elif typ == "b":
-                        value = "TRUE" if raw.strip() in ("1", "true") else "FALSE"
-                    elif typ in ("str", "e"):
-                        value, is_text = raw, True
-                    else:
-                        value = format_number(raw)
+            value, is_text = _cell_value(c, shared)
             if value is None:
                 continue
             cells.append((row_counter, col_counter, value, is_text))
             rows_with_cells.add(row_counter)
+        row.clear()
     headers = {col: v for (r, col, v, _) in cells if r == 1}
     has_verdict = any(v == "Correct / Incorrect" for v in headers.values())
     n_rows = sum(1 for r in rows_with_cells if r > 1)
