@@ -10,7 +10,7 @@ from quizlens.operators import text as T
 from quizlens.plans.ingest import export_folder_ingest
 from quizlens.sources.tables import read_export_folder, read_response_tables
 from quizlens.streaming import exports, live
-from quizlens.streaming.batches import attempt_folder, stream_table
+from quizlens.streaming.batches import attempt_folder, latest_snapshot, stream_table
 from tests.compare import normalise, same_rows
 from tests.workbook_files import workbook_bytes
 
@@ -40,14 +40,17 @@ def test_live_attempt_scores_survive_restart(spark, small_folder, scratch):
     split_table(survey, landing, "survey_sheets", 2)
     out = f"{scratch}/live"
     q = live.start_live_attempt_scores(stream_table(spark, landing, "quiz_sheets", 1),
-                                       stream_table(spark, landing, "survey_sheets", 1), out)
+                                       stream_table(spark, landing, "survey_sheets", 1), out,
+                                       compact_every=2)
     q.awaitTermination()
     # A batch interrupted before its commit marker is never read.
     os.makedirs(attempt_folder(f"{out}/updates", 999) + "/rows")
     rest_q.repartition(2).write.mode("append").parquet(f"{landing}/quiz_sheets.parquet")
     q = live.start_live_attempt_scores(stream_table(spark, landing, "quiz_sheets", 1),
-                                       stream_table(spark, landing, "survey_sheets", 1), out)
+                                       stream_table(spark, landing, "survey_sheets", 1), out,
+                                       compact_every=2)
     q.awaitTermination()
+    assert latest_snapshot(spark, f"{out}/updates")[0] >= 2
     got = live.current_attempt_scores(spark, out)
     want = S.attempt_summary(R.conform_responses(quiz, survey))
     assert same(got, want)
@@ -59,8 +62,9 @@ def test_live_top_words(spark, small_folder, scratch):
     split_table(quiz, landing, "quiz_sheets", 3)
     split_table(survey, landing, "survey_sheets", 2)
     out = f"{scratch}/words"
-    q = live.start_live_word_counts(stream_table(spark, landing, "quiz_sheets", 2),
-                                    stream_table(spark, landing, "survey_sheets", 1), out)
+    q = live.start_live_word_counts(stream_table(spark, landing, "quiz_sheets", 1),
+                                    stream_table(spark, landing, "survey_sheets", 1), out,
+                                    compact_every=1)
     q.awaitTermination()
     want = T.top_words(T.word_frequency(R.conform_responses(quiz, survey)))
     assert same(live.current_top_words(spark, out), want)
