@@ -160,3 +160,53 @@ def question_discrimination(r: DataFrame, attempts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("_p"), corr.alias("_r"))
             .select("question", "n", r2(F.lit(100.0) * F.col("_p")).alias("pct_correct"),
                     F.when(~F.isnan("_r"), F.col("_r")).alias("discrimination")))
+
+
+def response_facts(r: DataFrame) -> DataFrame:
+    """Response counts per (session, timepoint, topic, question, likert_score).
+
+    A compact, map-side-combined summary (one row per distinct question,
+    test and answer level) from which topic, question and test accuracy and
+    the Likert construct counts can all be derived without another pass over
+    the responses.
+    """
+    return (r.groupBy("session", "timepoint", "topic", "question", "likert_score")
+            .agg(F.count(F.lit(1)).alias("rows"), _known().alias("known"),
+                 _correct().alias("correct")))
+
+
+def _pct(correct: str = "_c", known: str = "_n"):
+    return r2(safe_percent(correct, known))
+
+
+def topic_accuracy_from_facts(facts: DataFrame) -> DataFrame:
+    """topic_accuracy computed from response facts."""
+    return (facts.groupBy("topic", "timepoint")
+            .agg(F.sum("correct").alias("_c"), F.sum("known").alias("_n"))
+            .select("topic", "timepoint", _pct().alias("pct_correct")))
+
+
+def question_accuracy_from_facts(facts: DataFrame) -> DataFrame:
+    """question_accuracy computed from response facts."""
+    return (facts.filter(F.col("question").isNotNull() & (F.col("known") > 0))
+            .groupBy("question")
+            .agg(F.sum("known").alias("n"), F.sum("correct").alias("_c"))
+            .select("question", "n", safe_percent("_c", "n").alias("pct_correct")))
+
+
+def topic_difficulty_from_facts(facts: DataFrame) -> DataFrame:
+    """topic_difficulty computed from response facts (at most one row per topic rule)."""
+    by_topic = (facts.filter(F.col("known") > 0).groupBy("topic")
+                .agg(F.sum("correct").alias("_c"), F.sum("known").alias("_n"))
+                .select("topic", _pct().alias("pct_correct")))
+    w = Window.orderBy("pct_correct", "topic")
+    return by_topic.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def test_question_accuracy_from_facts(facts: DataFrame) -> DataFrame:
+    """test_question_accuracy computed from response facts."""
+    return (facts.filter(F.col("question").isNotNull() & (F.col("known") > 0))
+            .groupBy("session", "timepoint", "question")
+            .agg(F.sum("known").alias("n"), F.sum("correct").alias("_c"))
+            .select("session", "timepoint", "question", "n",
+                    safe_percent("_c", "n").alias("pct_correct")))

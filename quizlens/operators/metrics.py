@@ -84,13 +84,18 @@ def _threshold_text(threshold: float) -> str:
 def metrics_summary(r: DataFrame, target: float = config.TARGET_SCORE,
                     threshold: float = config.MASTERY_THRESHOLD,
                     has_planned_change: bool = True,
-                    attempts: DataFrame | None = None) -> DataFrame:
+                    attempts: DataFrame | None = None,
+                    facts: DataFrame | None = None) -> DataFrame:
     """All KPI blocks in report order: (block, position, metric, value, value_text).
 
-    ``attempts`` may pass an already computed attempt summary of ``r``.
+    ``attempts`` and ``facts`` may pass an already computed attempt summary
+    and response facts (``difficulty.response_facts``) of ``r``; the topic,
+    question, test and Likert blocks read only the facts.
     """
     if attempts is None:
         attempts = S.attempt_summary(r)
+    if facts is None:
+        facts = D.response_facts(r)
     wide = S.wide_summary(attempts)
     blocks = []
 
@@ -106,12 +111,12 @@ def metrics_summary(r: DataFrame, target: float = config.TARGET_SCORE,
         _num(F.lit(config.LABEL_TARGET_AFTER), F.col("pct_target_after")),
     ]))
 
-    ml = metrics_long(D.topic_improvement(D.topic_accuracy(r)))
+    ml = metrics_long(D.topic_improvement(D.topic_accuracy_from_facts(facts)))
     blocks.append(ml.select(F.lit(3).alias("block"), F.lit(0).alias("_a"),
                             F.col("topic").alias("_b"), F.col("position").alias("_c"),
                             "metric", "value", F.lit(None).cast("string").alias("value_text")))
 
-    lm = V.likert_metrics(r)
+    lm = V.likert_metrics_from_counts(V.rating_counts_from_facts(facts))
     first_ids = [config.ROLE_CLARITY.id, *[g.id for g in config.CONFIDENCE_GROUPS],
                  config.PRACTICAL.id, config.USEFULNESS.id]
     blocks.append(_likert_block(lm, 4, first_ids))
@@ -125,12 +130,12 @@ def metrics_summary(r: DataFrame, target: float = config.TARGET_SCORE,
         _num(F.lit(config.LABEL_CONFIDENCE_MEETING), F.col("pct_meeting")),
     ]))
 
-    gaps = D.knowledge_gaps(D.question_accuracy(r))
+    gaps = D.knowledge_gaps(D.question_accuracy_from_facts(facts))
     blocks.append(_rows(gaps, 6, [
         _num(label(config.LABEL_LOWEST_QUESTION, question=F.col("question")),
              F.col("pct_correct"))], a=F.col("rank")))
 
-    diff = D.topic_difficulty(r)
+    diff = D.topic_difficulty_from_facts(facts)
     t = F.col("topic")
     blocks.append(_rows(diff, 7, [_num(label(config.LABEL_DOMAIN_DIFFICULTY, topic=t),
                                        F.col("pct_correct"))],
@@ -143,7 +148,7 @@ def metrics_summary(r: DataFrame, target: float = config.TARGET_SCORE,
                         [_num(label(config.LABEL_EASIEST_DOMAIN, topic=t), F.col("pct_correct"))],
                         a=F.lit(3), b=F.format_string("%06d", F.col("position"))))
 
-    te = D.test_extremes(D.test_question_accuracy(r))
+    te = D.test_extremes(D.test_question_accuracy_from_facts(facts))
     sess, tp = F.col("session"), F.col("timepoint")
     blocks.append(_rows(te, 8, [
         (label(config.LABEL_HARDEST_QUESTION, session=sess, timepoint=tp),

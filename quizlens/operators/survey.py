@@ -48,9 +48,22 @@ def likert_metrics(r: DataFrame,
     count-weighted means.  A construct appears when any row's question
     matches, even if no rating does.
     """
-    tops = list(top_box)
     counted = (r.groupBy("question", "timepoint", "likert_score")
                .agg(F.count(F.lit(1)).alias("_n")))
+    return likert_metrics_from_counts(counted, constructs, top_box)
+
+
+def rating_counts_from_facts(facts: DataFrame) -> DataFrame:
+    """(question, timepoint, likert_score, _n) counts from response facts."""
+    return (facts.groupBy("question", "timepoint", "likert_score")
+            .agg(F.sum("rows").alias("_n")))
+
+
+def likert_metrics_from_counts(counted: DataFrame,
+                               constructs: Sequence[Construct] = config.SURVEY_CONSTRUCTS,
+                               top_box: Iterable[int] = config.TOP_BOX) -> DataFrame:
+    """likert_metrics from (question, timepoint, likert_score, _n) counts of all responses."""
+    tops = list(top_box)
     matched = counted.select("timepoint", "likert_score", "_n",
                              F.explode(construct_ids(constructs)).alias("construct"))
     score, n = F.col("likert_score"), F.col("_n")

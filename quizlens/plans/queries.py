@@ -318,7 +318,9 @@ def materialized_responses(spark: SparkSession, folder: str, job: str) -> DataFr
 
 
 def metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return M.metrics_summary(materialized_responses(spark, folder, "metrics_summary"))
+    r = materialized_responses(spark, folder, "metrics_summary")
+    return M.metrics_summary(r, facts=RP.materialized_facts(r, new_run_folder(
+        spark, "metrics_summary")))
 
 
 # Report files ------------------------------------------------------------------

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizlens import config
+from quizlens.operators import difficulty as D
 from quizlens.operators import metrics as M
 from quizlens.operators import profile as P
 from quizlens.operators import responses as R
@@ -65,8 +66,15 @@ def wide_summary_report(attempts: DataFrame, out: str,
                             order_by=("Player", "session"))
 
 
-def metrics_summary_report(r: DataFrame, out: str, attempts: DataFrame | None = None) -> str:
-    kpi = M.metrics_summary(r, attempts=attempts)
+def materialized_facts(r: DataFrame, out: str) -> DataFrame:
+    """Response facts written once to ``{out}/_facts`` and read back (a small table)."""
+    publish_table(D.response_facts(r), f"{out}/_facts")
+    return read_published(r.sparkSession, f"{out}/_facts")
+
+
+def metrics_summary_report(r: DataFrame, out: str, attempts: DataFrame | None = None,
+                           facts: DataFrame | None = None) -> str:
+    kpi = M.metrics_summary(r, attempts=attempts, facts=facts)
     return write_csv_report(M.metrics_csv_rows(kpi), f"{out}/metrics_summary", single_file=True)
 
 
@@ -121,7 +129,8 @@ def assessment_report(quiz: DataFrame, survey: DataFrame, out: str) -> DataFrame
     versions = {"question_list": question_list_file(r, out)}
     versions.update(timepoint_summary_reports(attempts, out))
     versions["wide_summary"] = wide_summary_report(attempts, out)
-    versions["metrics_summary"] = metrics_summary_report(r, out, attempts)
+    versions["metrics_summary"] = metrics_summary_report(r, out, attempts,
+                                                         materialized_facts(r, out))
     text = _supplied_text(quiz, survey)
     versions["participant_summary"] = participant_summary_report(r, out, text)
     if "feedback" in text:

@@ -60,3 +60,18 @@ def test_percentages_lie_between_0_and_100(spark, small_folder):
         for c in cols:
             bad = df.filter((F.col(c) < 0) | (F.col(c) > 100))
             assert bad.isEmpty(), (name, c)
+
+
+def test_facts_based_operators_equal_direct_ones(spark, odd_folder):
+    from quizlens.operators import survey as V
+    r = Q.responses(spark, odd_folder)
+    facts = D.response_facts(r)
+    pairs = [
+        (D.topic_accuracy(r), D.topic_accuracy_from_facts(facts)),
+        (D.question_accuracy(r), D.question_accuracy_from_facts(facts)),
+        (D.topic_difficulty(r), D.topic_difficulty_from_facts(facts)),
+        (D.test_question_accuracy(r), D.test_question_accuracy_from_facts(facts)),
+        (V.likert_metrics(r), V.likert_metrics_from_counts(V.rating_counts_from_facts(facts))),
+    ]
+    for direct, derived in pairs:
+        assert same_rows(normalise(direct.toPandas()), normalise(derived.toPandas()))
