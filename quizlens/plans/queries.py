@@ -335,7 +335,7 @@ def _typed_csv(spark, version, columns, schema_of: DataFrame):
 
 def timepoint_summary_reports(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "timepoint_summary_reports")
-    attempts = _attempts(spark, folder)
+    attempts = materialized_attempts(spark, folder, "timepoint_summary_reports")
     written = RP.timepoint_summary_reports(attempts, out)
     parts = [_typed_csv(spark, v, S.ATTEMPT_COLUMNS, attempts) for v in written.values()]
     return parts[0].unionByName(parts[1])
@@ -350,7 +350,8 @@ def wide_summary_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "metrics_summary_report")
-    version = RP.metrics_summary_report(responses(spark, folder), out)
+    r = materialized_responses(spark, folder, "metrics_summary_report")
+    version = RP.metrics_summary_report(r, out, facts=RP.materialized_facts(r, out))
     return read_csv_report(spark, version)
 
 
