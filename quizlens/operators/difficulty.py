@@ -210,3 +210,26 @@ def test_question_accuracy_from_facts(facts: DataFrame) -> DataFrame:
             .agg(F.sum("known").alias("n"), F.sum("correct").alias("_c"))
             .select("session", "timepoint", "question", "n",
                     safe_percent("_c", "n").alias("pct_correct")))
+
+
+def session_topic_improvement(facts: DataFrame) -> DataFrame:
+    """Per (session, topic): r2 percent correct before and after, and their difference.
+
+    Over knowledge rows, cohorts sharing a session number pooled; a row for
+    every session and topic with knowledge rows at both timepoints.  Shows
+    which session taught which topic, where topic_improvement pools all
+    sessions.  Reads the response facts, one small aggregate.
+    """
+    pre = F.col("timepoint") == "pre"
+    post = F.col("timepoint") == "post"
+    known = facts.filter(F.col("known") > 0)
+    g = (known.groupBy("session", "topic")
+         .agg(F.sum(F.when(pre, F.col("correct"))).alias("_cb"),
+              F.sum(F.when(pre, F.col("known"))).alias("_nb"),
+              F.sum(F.when(post, F.col("correct"))).alias("_ca"),
+              F.sum(F.when(post, F.col("known"))).alias("_na"))
+         .filter(F.col("_nb").isNotNull() & F.col("_na").isNotNull()))
+    before, after = _pct("_cb", "_nb"), _pct("_ca", "_na")
+    return g.select("session", F.concat(F.lit(config.SESSION_LABEL_PREFIX), F.col("session"))
+                    .alias("session_name"), "topic", before.alias("pct_before"),
+                    after.alias("pct_after"), r2(after - before).alias("improvement"))

@@ -215,6 +215,10 @@ def question_discrimination(spark: SparkSession, folder: str) -> DataFrame:
     return D.question_discrimination(r, S.attempt_summary(r))
 
 
+def session_topic_improvement(spark: SparkSession, folder: str) -> DataFrame:
+    return D.session_topic_improvement(D.response_facts(responses(spark, folder)))
+
+
 def topic_mastery(spark: SparkSession, folder: str) -> DataFrame:
     return D.topic_mastery(responses(spark, folder))
 
