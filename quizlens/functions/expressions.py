@@ -47,9 +47,12 @@ def ceil_to_step(c: ColumnOrName, step: float = config.CONFIDENCE_STEP) -> Colum
     return F.ceil(_col(c) / F.lit(step)).cast("double") * F.lit(float(step))
 
 
-def keyword_match(c: ColumnOrName, keywords: Iterable[str]) -> Column:
-    """True if the text contains any keyword literally, ignoring case; null gives false."""
-    low = F.lower(_col(c))
+def keyword_match(c: ColumnOrName, keywords: Iterable[str], lowered: bool = False) -> Column:
+    """True if the text contains any keyword literally, ignoring case; null gives false.
+
+    ``lowered`` says the column is already lower-cased (computed once upstream).
+    """
+    low = _col(c) if lowered else F.lower(_col(c))
     hits = [low.contains(F.lit(k.lower())) for k in keywords]
     if not hits:
         return F.lit(False)

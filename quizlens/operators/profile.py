@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quizlens import config
 from quizlens.operators.scores import pivot_timepoints
-from quizlens.operators.survey import participant_construct_aggs
+from quizlens.operators.survey import participant_construct_aggs, with_lowered_question
 from quizlens.operators.text import first_value
 from quizlens.schema import ATTEMPT_KEYS, PARTICIPANT_KEYS
 
@@ -18,7 +18,8 @@ PROFILE_MEASURES = ("final_score",) + tuple(
 
 def attempt_profile(r: DataFrame) -> DataFrame:
     """Per attempt: final score, construct means and first comments, in one aggregate."""
-    return (r.filter(F.col("player").isNotNull()).groupBy(*ATTEMPT_KEYS)
+    rows = with_lowered_question(r.filter(F.col("player").isNotNull()))
+    return (rows.groupBy(*ATTEMPT_KEYS)
             .agg(F.max("total_points").alias("final_score"),
                  *participant_construct_aggs(config.PARTICIPANT_CONSTRUCTS),
                  *[first_value(c).alias(c) for c in TEXT_COLUMNS]))

@@ -194,11 +194,20 @@ def participant_constructs(r: DataFrame,
                            constructs: Sequence[tuple[str, Sequence[str]]] =
                            config.PARTICIPANT_CONSTRUCTS) -> DataFrame:
     """Unrounded mean rating per attempt for each construct, matched on question text."""
-    return (r.filter(F.col("player").isNotNull()).groupBy(*ATTEMPT_KEYS)
-            .agg(*participant_construct_aggs(constructs)))
+    rows = with_lowered_question(r.filter(F.col("player").isNotNull()))
+    return rows.groupBy(*ATTEMPT_KEYS).agg(*participant_construct_aggs(constructs))
+
+
+LOWERED_QUESTION = "_question_lc"
+
+
+def with_lowered_question(r: DataFrame) -> DataFrame:
+    """Add the lower-cased question once, for aggregates that match many keywords."""
+    return r.withColumn(LOWERED_QUESTION, F.lower(F.col("question")))
 
 
 def participant_construct_aggs(constructs=config.PARTICIPANT_CONSTRUCTS):
+    """Construct means; the input must carry ``with_lowered_question``'s column."""
     score = F.col("likert_score")
-    return [F.avg(F.when(keyword_match("question", kws), score)).alias(name)
+    return [F.avg(F.when(keyword_match(LOWERED_QUESTION, kws, lowered=True), score)).alias(name)
             for name, kws in constructs]
