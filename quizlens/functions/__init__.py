@@ -11,7 +11,7 @@ from quizlens.functions.expressions import (
     parse_decimal,
     pseudonym,
     question_number,
-    r2,
+    round2,
     safe_percent,
     session_from_name,
     timepoint_from_name,
@@ -21,6 +21,6 @@ from quizlens.functions.expressions import (
 __all__ = [
     "ceil_to_step", "classify_topic", "correctness_flag", "keyword_group_count",
     "keyword_match", "likert_encode", "non_blank", "parse_decimal", "pseudonym",
-    "question_number", "r2", "safe_percent", "session_from_name", "timepoint_from_name",
+    "question_number", "round2", "safe_percent", "session_from_name", "timepoint_from_name",
     "tokenize",
 ]

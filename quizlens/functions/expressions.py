@@ -31,7 +31,7 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def r2(c: ColumnOrName) -> Column:
+def round2(c: ColumnOrName) -> Column:
     """Two-decimal rounding, ties to even on the scaled value, never -0."""
     return F.rint(_col(c) * F.lit(100.0)) / F.lit(100.0) + F.lit(0.0)
 

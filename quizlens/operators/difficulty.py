@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizlens import config
-from quizlens.functions.expressions import r2, safe_percent
+from quizlens.functions.expressions import round2, safe_percent
 from quizlens.operators.responses import knowledge_rows
 
 def _correct():
@@ -18,17 +18,17 @@ def _known():
 
 
 def topic_accuracy(r: DataFrame) -> DataFrame:
-    """r2 percent correct per (topic, timepoint) over all rows of the group.
+    """two-decimal percent correct per (topic, timepoint) over all rows of the group.
 
     A group without knowledge rows (a survey-only topic) appears with null.
     """
     return (r.groupBy("topic", "timepoint")
             .agg(_correct().alias("_c"), _known().alias("_n"))
-            .select("topic", "timepoint", r2(safe_percent("_c", "_n")).alias("pct_correct")))
+            .select("topic", "timepoint", round2(safe_percent("_c", "_n")).alias("pct_correct")))
 
 
 def topic_improvement(topic_acc: DataFrame) -> DataFrame:
-    """Before, after and r2 of their difference, for topics seen at both timepoints."""
+    """Before, after and the two-decimal rounding of their difference, for topics seen at both timepoints."""
     pre = F.col("timepoint") == "pre"
     post = F.col("timepoint") == "post"
     both = (topic_acc.groupBy("topic")
@@ -37,7 +37,7 @@ def topic_improvement(topic_acc: DataFrame) -> DataFrame:
                  F.count_if(pre).alias("_np"), F.count_if(post).alias("_na"))
             .filter((F.col("_np") > 0) & (F.col("_na") > 0)))
     return both.select("topic", "pct_before", "pct_after",
-                       r2(F.col("pct_after") - F.col("pct_before")).alias("improvement"))
+                       round2(F.col("pct_after") - F.col("pct_before")).alias("improvement"))
 
 
 def question_accuracy(r: DataFrame) -> DataFrame:
@@ -49,14 +49,14 @@ def question_accuracy(r: DataFrame) -> DataFrame:
 
 
 def topic_difficulty(r: DataFrame) -> DataFrame:
-    """r2 percent correct per topic over knowledge rows, ranked hardest first.
+    """two-decimal percent correct per topic over knowledge rows, ranked hardest first.
 
     Topics come from a fixed rule list, so the ranking window sees at most one
     row per rule plus the default topic.
     """
     by_topic = (knowledge_rows(r).groupBy("topic")
                 .agg(_correct().alias("_c"), _known().alias("_n"))
-                .select("topic", r2(safe_percent("_c", "_n")).alias("pct_correct")))
+                .select("topic", round2(safe_percent("_c", "_n")).alias("pct_correct")))
     w = Window.orderBy("pct_correct", "topic")
     return by_topic.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -75,7 +75,7 @@ def knowledge_gaps(question_acc: DataFrame, n: int = config.KNOWLEDGE_GAPS_N) ->
     lowest = question_acc.orderBy("pct_correct", "question").limit(n)
     w = Window.orderBy("pct_correct", "question")
     return lowest.select(F.row_number().over(w).cast("int").alias("rank"), "question",
-                         r2("pct_correct").alias("pct_correct"))
+                         round2("pct_correct").alias("pct_correct"))
 
 
 def topic_extremes(difficulty: DataFrame, n: int = config.TOPIC_EXTREMES_N) -> DataFrame:
@@ -103,8 +103,8 @@ def test_extremes(test_question_acc: DataFrame) -> DataFrame:
     easy = F.min(F.struct((-F.col("pct_correct")).alias("neg"), F.col("question")))
     g = (test_question_acc.groupBy("session", "timepoint")
          .agg(hard.alias("_h"), easy.alias("_e")))
-    hp = r2(F.col("_h.pct_correct"))
-    ep = r2(-F.col("_e.neg"))
+    hp = round2(F.col("_h.pct_correct"))
+    ep = round2(-F.col("_e.neg"))
     return g.select(
         "session", "timepoint",
         F.col("_h.question").alias("hardest_question"), hp.alias("hardest_pct"),
@@ -128,15 +128,15 @@ def topic_mastery(r: DataFrame, threshold: float = config.MASTERY_THRESHOLD) ->
             .agg(F.count(F.lit(1)).alias("players"), F.avg("share").alias("avg_share"),
                  F.avg(meets).alias("_m"))
             .select("topic", "players", "avg_share",
-                    r2(F.lit(100.0) * F.col("_m")).alias("pct_meeting")))
+                    round2(F.lit(100.0) * F.col("_m")).alias("pct_meeting")))
 
 
 def test_topic_accuracy(r: DataFrame) -> DataFrame:
-    """r2 percent correct per (session, timepoint, topic) over knowledge rows."""
+    """two-decimal percent correct per (session, timepoint, topic) over knowledge rows."""
     return (knowledge_rows(r).groupBy("session", "timepoint", "topic")
             .agg(F.count(F.lit(1)).alias("n"), _correct().alias("_c"))
             .select("session", "timepoint", "topic", "n",
-                    r2(safe_percent("_c", "n")).alias("pct_correct")))
+                    round2(safe_percent("_c", "n")).alias("pct_correct")))
 
 
 def question_discrimination(r: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def question_discrimination(r: DataFrame, attempts: DataFrame) -> DataFrame:
                         F.stddev_pop("_x") * F.stddev_pop("_y"))
     return (joined.groupBy("question")
             .agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("_p"), corr.alias("_r"))
-            .select("question", "n", r2(F.lit(100.0) * F.col("_p")).alias("pct_correct"),
+            .select("question", "n", round2(F.lit(100.0) * F.col("_p")).alias("pct_correct"),
                     F.when(~F.isnan("_r"), F.col("_r")).alias("discrimination")))
 
 
@@ -176,7 +176,7 @@ def response_facts(r: DataFrame) -> DataFrame:
 
 
 def _pct(correct: str = "_c", known: str = "_n"):
-    return r2(safe_percent(correct, known))
+    return round2(safe_percent(correct, known))
 
 
 def topic_accuracy_from_facts(facts: DataFrame) -> DataFrame:
@@ -213,7 +213,7 @@ def test_question_accuracy_from_facts(facts: DataFrame) -> DataFrame:
 
 
 def session_topic_improvement(facts: DataFrame) -> DataFrame:
-    """Per (session, topic): r2 percent correct before and after, and their difference.
+    """Per (session, topic): two-decimal percent correct before and after, and their difference.
 
     Over knowledge rows, cohorts sharing a session number pooled; a row for
     every session and topic with knowledge rows at both timepoints.  Shows
@@ -232,4 +232,4 @@ def session_topic_improvement(facts: DataFrame) -> DataFrame:
     before, after = _pct("_cb", "_nb"), _pct("_ca", "_na")
     return g.select("session", F.concat(F.lit(config.SESSION_LABEL_PREFIX), F.col("session"))
                     .alias("session_name"), "topic", before.alias("pct_before"),
-                    after.alias("pct_after"), r2(after - before).alias("improvement"))
+                    after.alias("pct_after"), round2(after - before).alias("improvement"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizlens import config
-from quizlens.functions.expressions import r2, safe_percent
+from quizlens.functions.expressions import round2, safe_percent
 from quizlens.schema import ATTEMPT_KEYS, PARTICIPANT_KEYS, WIDE_MEASURES
 
 ATTEMPT_COLUMNS = ATTEMPT_KEYS + (
@@ -37,7 +37,7 @@ def attempt_summary(r: DataFrame) -> DataFrame:
                 F.avg("answer_time_sec").alias("avg_answer_time_sec")))
     return agg.select(
         *ATTEMPT_KEYS, "final_score", "total_questions", "num_correct",
-        r2(safe_percent("num_correct", "total_questions")).alias("pct_correct"),
+        round2(safe_percent("num_correct", "total_questions")).alias("pct_correct"),
         "avg_answer_time_sec")
 
 
@@ -96,7 +96,7 @@ def score_ranks(scores: DataFrame, group: str = "timepoint", value: str = "score
 
     ``scores`` has one row per ranked item (nulls excluded by the caller).  The
     result has one row per distinct (group, value): ``percentile`` =
-    r2(100 * (below + (ties + 1) / 2) / n).
+    round2(100 * (below + (ties + 1) / 2) / n).
 
     The global prefix sum is computed without moving all values into one
     task: distinct values are counted, assigned to equal-width buckets of
@@ -127,7 +127,7 @@ def score_ranks(scores: DataFrame, group: str = "timepoint", value: str = "score
                           + F.coalesce(F.sum("_n").over(within), F.lit(0))))
     rank = F.col("_below") + (F.col("_n") + F.lit(1)) / F.lit(2.0)
     return ranked.select(group, value,
-                         r2(F.lit(100.0) * rank / F.col("_total")).alias("percentile"))
+                         round2(F.lit(100.0) * rank / F.col("_total")).alias("percentile"))
 
 
 def attempt_percentiles(attempts: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def approx_score_percentiles(attempts: DataFrame, steps: int = 400,
     below = F.size(F.filter("_q", lambda q: q < s))
     equal = F.size(F.filter("_q", lambda q: q == s))
     est = (below + equal / F.lit(2.0)) / F.lit(float(steps)) + F.lit(0.5) / F.col("_n")
-    pct = F.when(s.isNotNull(), r2(F.lit(100.0) * F.least(est, F.lit(1.0))))
+    pct = F.when(s.isNotNull(), round2(F.lit(100.0) * F.least(est, F.lit(1.0))))
     # Two sketch rows (one per timepoint): a bounded broadcast.
     ranked = (attempts.join(F.broadcast(sketch), "timepoint", "left")
               .withColumn("percentile", pct))
@@ -202,11 +202,11 @@ def _score_kpi_aggs(target: float):
 def _score_kpi_select(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return df.select(
         *keys, "participants",
-        r2("_mb").alias("mean_before"), r2("_ma").alias("mean_after"),
-        r2(F.col("_ma") - F.col("_mb")).alias("gain"),
-        r2(F.lit(100.0) * F.col("_imp")).alias("pct_improved"),
-        r2(F.lit(100.0) * F.col("_tb")).alias("pct_target_before"),
-        r2(F.lit(100.0) * F.col("_ta")).alias("pct_target_after"))
+        round2("_mb").alias("mean_before"), round2("_ma").alias("mean_after"),
+        round2(F.col("_ma") - F.col("_mb")).alias("gain"),
+        round2(F.lit(100.0) * F.col("_imp")).alias("pct_improved"),
+        round2(F.lit(100.0) * F.col("_tb")).alias("pct_target_before"),
+        round2(F.lit(100.0) * F.col("_ta")).alias("pct_target_after"))
 
 
 def cohort_score_kpis(wide: DataFrame) -> DataFrame:
@@ -256,6 +256,6 @@ def paired_score_change(wide: DataFrame) -> DataFrame:
                  F.avg("final_score_pre").alias("_b"), F.avg("final_score_post").alias("_a"),
                  F.avg(change).alias("_c"),
                  F.avg(F.when(change > 0, 1).otherwise(0)).alias("_i"))
-            .select("session", "session_name", "paired", r2("_b").alias("mean_before"),
-                    r2("_a").alias("mean_after"), r2("_c").alias("mean_change"),
-                    r2(F.lit(100.0) * F.col("_i")).alias("pct_improved")))
+            .select("session", "session_name", "paired", round2("_b").alias("mean_before"),
+                    round2("_a").alias("mean_after"), round2("_c").alias("mean_change"),
+                    round2(F.lit(100.0) * F.col("_i")).alias("pct_improved")))

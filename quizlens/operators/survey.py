@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quizlens import config
 from quizlens.config import Construct
-from quizlens.functions.expressions import ceil_to_step, keyword_match, non_blank, r2
+from quizlens.functions.expressions import ceil_to_step, keyword_match, non_blank, round2
 from quizlens.operators.responses import likert_rows
 from quizlens.schema import ATTEMPT_KEYS
 
@@ -84,11 +84,11 @@ def likert_metrics_from_counts(counted: DataFrame,
     pos = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
     return agg.select(
         "construct", _construct_label(constructs)[F.col("construct")].alias("label"),
-        r2("_mb").alias("mean_before"), r2("_ma").alias("mean_after"),
-        r2(F.try_divide(F.lit(100.0) * (F.col("_ma") - F.col("_mb")), F.col("_mb")))
+        round2("_mb").alias("mean_before"), round2("_ma").alias("mean_after"),
+        round2(F.try_divide(F.lit(100.0) * (F.col("_ma") - F.col("_mb")), F.col("_mb")))
         .alias("pct_increase"),
-        r2(F.lit(100.0) * F.col("_tb")).alias("top_box_before"),
-        r2(F.lit(100.0) * F.col("_ta")).alias("top_box_after"),
+        round2(F.lit(100.0) * F.col("_tb")).alias("top_box_before"),
+        round2(F.lit(100.0) * F.col("_ta")).alias("top_box_after"),
         pos[F.col("construct")].alias("construct_order"))
 
 
@@ -127,7 +127,7 @@ def confidence_attainment(r: DataFrame,
              .agg(F.count(F.lit(1)).alias("n_players"), F.avg(meets).alias("_p")))
     return (target.crossJoin(stats)
             .select("target", "n_players",
-                    F.when(F.col("target").isNotNull(), r2(F.lit(100.0) * F.col("_p")))
+                    F.when(F.col("target").isNotNull(), round2(F.lit(100.0) * F.col("_p")))
                     .alias("pct_meeting")))
 
 
@@ -155,11 +155,11 @@ def rating_pairs(r: DataFrame,
 
 
 def rating_improvement_rate(pairs: DataFrame) -> DataFrame:
-    """Total pairs and r2 percent of them that improved; one row."""
+    """Total pairs and two-decimal percent of them that improved; one row."""
     return (pairs.agg(F.sum("pairs").alias("_p"),
                       F.sum(F.when(F.col("improved"), F.col("pairs")).otherwise(0)).alias("_i"))
             .select(F.coalesce(F.col("_p"), F.lit(0)).cast("bigint").alias("pairs"),
-                    r2(F.try_divide(F.lit(100.0) * F.col("_i"), F.col("_p").cast("double")))
+                    round2(F.try_divide(F.lit(100.0) * F.col("_i"), F.col("_p").cast("double")))
                     .alias("pct_improved")))
 
 
@@ -175,9 +175,9 @@ def construct_change(r: DataFrame,
 
 
 def mean_construct_change(change: DataFrame) -> DataFrame:
-    """Players with a change and r2 of the mean change; one row."""
+    """Players with a change and the two-decimal rounding of the mean change; one row."""
     return change.agg(F.count("change").alias("n_players"),
-                      r2(F.avg("change")).alias("mean_change"))
+                      round2(F.avg("change")).alias("mean_change"))
 
 
 def planned_change_rate(r: DataFrame,
@@ -186,7 +186,7 @@ def planned_change_rate(r: DataFrame,
     rows = r.filter(_post() & keyword_match("question", keywords)
                     & F.col("planned_change").isNotNull())
     return rows.agg(F.count(F.lit(1)).alias("n"),
-                    r2(F.lit(100.0) * F.avg(non_blank("planned_change").cast("int")))
+                    round2(F.lit(100.0) * F.avg(non_blank("planned_change").cast("int")))
                     .alias("pct_planned"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlens import config
-from quizlens.functions.expressions import r2, safe_percent
+from quizlens.functions.expressions import round2, safe_percent
 from quizlens.operators import responses as R
 from quizlens.operators import scores as S
 from quizlens.schema import ATTEMPT_KEYS
@@ -51,7 +51,7 @@ def attempts_from_partials(p: DataFrame) -> DataFrame:
     return p.select(*ATTEMPT_KEYS, F.col("max_total").alias("final_score"),
                     F.col("n_known").alias("total_questions"),
                     F.col("n_correct").alias("num_correct"),
-                    r2(safe_percent("n_correct", "n_known")).alias("pct_correct"),
+                    round2(safe_percent("n_correct", "n_known")).alias("pct_correct"),
                     F.try_divide(F.col("sum_time"), F.col("n_time").cast("double"))
                     .alias("avg_answer_time_sec"))
 

@@ -47,9 +47,9 @@ def test_decimal_text(spark):
 
 
 def test_two_decimal_rounding_ties_to_even(spark):
-    got = values(spark, lambda c: X.r2(X.safe_percent(F.lit(1), c)), [32], "int")
+    got = values(spark, lambda c: X.round2(X.safe_percent(F.lit(1), c)), [32], "int")
     assert got == [3.12]
-    assert values(spark, X.r2, [-0.001, 1.005, 2.675], "double")[0] == 0.0
+    assert values(spark, X.round2, [-0.001, 1.005, 2.675], "double")[0] == 0.0
 
 
 def test_confidence_target_rounds_up_to_half(spark):
