@@ -75,3 +75,8 @@ def test_facts_based_operators_equal_direct_ones(spark, odd_folder):
     ]
     for direct, derived in pairs:
         assert same_rows(normalise(direct.toPandas()), normalise(derived.toPandas()))
+
+
+def test_attempt_aggregation_combines_map_side(spark, small_folder):
+    text = plan(Q.attempt_summary(spark, small_folder))
+    assert "partial_max" in text and "partial_count" in text

@@ -82,3 +82,15 @@ def test_kpi_blocks_equal_their_operators(spark, small_folder):
     csv = M.metrics_csv_rows(kpi).collect()
     assert csv[0].Metric == "Average knowledge score before training"
     assert kpi.filter(F.col("value").isNotNull() & F.col("value_text").isNotNull()).isEmpty()
+
+
+def test_report_fails_only_without_responses(spark, scratch):
+    from tests.rows import quiz_table, survey_table
+    with pytest.raises(ValueError, match="no response rows"):
+        RP.assessment_report(quiz_table(spark, []), survey_table(spark, []), f"{scratch}/r")
+    # One survey-only response: every block may be empty or null, the job still runs.
+    survey = survey_table(spark, [dict(file_name="RMF03_Post_Kahoot_Survey.xlsx",
+                                       player="p", question="Was it useful?", answer="Agree")])
+    counts = {r.output: r.rows for r in
+              RP.assessment_report(quiz_table(spark, []), survey, f"{scratch}/s").collect()}
+    assert counts["post_summary"] == 1 and counts["pre_summary"] == 0
