@@ -46,7 +46,10 @@ def response_table_ingest(quiz: DataFrame, survey: DataFrame, out: str) -> DataF
     """
     R.check_required_columns(quiz, survey)
     r = R.conform_responses(quiz, survey)
-    publish_table(r, out, partition_by=("session", "timepoint"))
+    # Rebalance on the partition columns: AQE splits a hot session and coalesces small
+    # ones, so each (session, timepoint) folder gets a few well-sized files.
+    balanced = r.hint("rebalance", "session", "timepoint")
+    publish_table(balanced, out, partition_by=("session", "timepoint"))
     return read_published(r.sparkSession, out, schema=RESPONSE_SCHEMA).select(*RESPONSE_COLUMNS)
 
 
