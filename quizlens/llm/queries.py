@@ -20,6 +20,7 @@ from quizlens.llm.line_dedup import remove_repeated_passages
 from quizlens.llm.mixing import plan_mix
 from quizlens.llm.quality import judge_quality
 from quizlens.llm.secrets import scan_versions
+from quizlens.llm.similar_texts import similar_documents
 from quizlens.sinks.storage import new_run_folder
 
 
@@ -105,3 +106,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_replace(whole(F.col("html")), r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ").alias("words"))
     found = identify_languages(pages, id_column="page_id", text_column="words", declared_column="declared", address_column="url")
     return found.select("doc.page_id", "doc.url", "language", "confidence", "kept")
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document's shingle set and the component of near copies it belongs to."""
+    return similar_documents(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
