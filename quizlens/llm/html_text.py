@@ -30,7 +30,7 @@ CONTAINERS = set("article aside body div dl fieldset footer form header html mai
 
 #: Groups of element names, and of words in class, id and role attributes, that are features.
 TAGS = [{"nav", "menu"}, {"header"}, {"footer"}, {"aside"}, set("button fieldset form label option select textarea".split()), {"article", "main"},
-        {"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"div", "section"}, {"ul", "ol", "li"}, {"table", "tr", "td", "th"}, {"body"}]
+        {"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"div", "section"}, {"ul", "ol", "li"}, {"table", "tr", "td", "th"}]
 WORDS = [set("breadcrumb breadcrumbs menu nav navbar navigation pagination toc".split()),
          set("banner header masthead topbar".split()), set("bottom copyright footer legal".split()),
          set("aside popular recommended related sidebar widget widgets".split()),
@@ -61,6 +61,8 @@ class Page(HTMLParser):
         del self.open[k:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("html", "body"):  # the root stands for both, as either may be left out
+            return
         if tag in VOID:
             self.handle_data(" ")
             return

@@ -1,8 +1,8 @@
 """Remove passages of several lines that many documents share.
 
 A text is cut into chunks of lines where a rolling hash of neighbouring line hashes says so.
-The same passage is therefore cut alike wherever it stands in a text, after its first few
-lines.  Chunks whose bytes occur in more than one document stay only in the document with
+The same passage is therefore cut alike wherever it stands in a text, but for the few lines
+before its first cut and after its last one, which stay with what surrounds them.  Chunks whose bytes occur in more than one document stay only in the document with
 the smallest id.
 """
 
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from quizlens.llm.common import let, stored, whole
 
-#: Lines in a chunk on average.
-MEAN_LINES = 3
+#: One rolling hash in this many marks a line; a chunk ends at the first of neighbouring marks.
+#: Chunks then have at least two lines and, with two, four on average.
+MARK_EVERY = 2
 #: A chunk of fewer lines or code points is never removed.
 LEAST_LINES = 2
 LEAST_CHARS = 100
@@ -24,11 +25,11 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
+def chunks(text: Column, mark_every: int = MARK_EVERY) -> Column:
     """The text's chunks as ``start`` (line number from 0), ``lines`` (their count), ``hash`` and ``text``.
 
-    A chunk ends after a line if the cyclic hash of it and the line before is divisible by
-    ``mean_lines``.
+    A line is marked if the cyclic hash of it and the line before is divisible by
+    ``mark_every``.
     """
     def rolled(h: Column, i: Column) -> Column:
         last = F.get(h, i - 1)
@@ -36,8 +37,10 @@ def chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
         return F.coalesce(turned, F.lit(0).cast("long")).bitwiseXOR(F.get(h, i))
 
     def ends(h: Column) -> Column:
-        return F.filter(F.sequence(F.lit(0), F.size(h) - 1),
-                        lambda i: (i == F.size(h) - 1) | (F.pmod(rolled(h, i), F.lit(mean_lines)) == 0))
+        marks = F.transform(h, lambda _, i: F.pmod(rolled(h, i), F.lit(mark_every)) == 0)
+        return let(marks, lambda m: F.filter(
+            F.sequence(F.lit(0), F.size(m) - 1),
+            lambda i: (i == F.size(m) - 1) | (F.get(m, i) & ~F.coalesce(F.get(m, i - 1), F.lit(True)))))
 
     def cut(lines: Column) -> Column:
         def chunk(end: Column, start: Column) -> Column:
@@ -52,28 +55,28 @@ def chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
 
 
 def repeated_chunks(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                    mean_lines: int = MEAN_LINES) -> DataFrame:
+                    mark_every: int = MARK_EVERY) -> DataFrame:
     """Hashes of chunks found more than once, with ``keeper``, the smallest id that has one.
 
     Chunks are grouped by their bytes, first inside each task.  A hash that stands for
     different bytes is left out, so nothing is removed by a chance collision.
     """
-    return (_found(docs, id_column, text_column, mean_lines)
+    return (_found(docs, id_column, text_column, mark_every)
             .groupBy("hash", "chunk").agg(F.count("*").alias("n"), F.min("id").alias("keeper"))
             .groupBy("hash").agg(F.count("*").alias("variants"), F.sum("n").alias("n"), F.min("keeper").alias("keeper"))
             .where("variants = 1 AND n > 1").select("hash", "keeper"))
 
 
-def _found(docs: DataFrame, id_column: str, text_column: str, mean_lines: int) -> DataFrame:
+def _found(docs: DataFrame, id_column: str, text_column: str, mark_every: int) -> DataFrame:
     text = whole(F.col(text_column))
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("content"),
-                       F.explode(chunks(text, mean_lines)).alias("c"))
+                       F.explode(chunks(text, mark_every)).alias("c"))
     return (rows.where((F.col("c.lines") >= LEAST_LINES) & (F.char_length("c.text") >= LEAST_CHARS))
             .select("id", "content", "c.start", "c.lines", "c.hash", F.col("c.text").alias("chunk")))
 
 
 def remove_repeated_passages(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                             mean_lines: int = MEAN_LINES) -> DataFrame:
+                             mark_every: int = MARK_EVERY) -> DataFrame:
     """The documents without the chunks that a document with a smaller id also has.
 
     Returns ``doc`` (a struct of all columns as they were), ``text`` (what remains) and
@@ -81,9 +84,9 @@ def remove_repeated_passages(docs: DataFrame, *, id_column: str = "doc_id", text
     document stay.  Rows with equal id and text are treated as one document; documents
     without an id keep only what no document with one has.  A null text gives an empty one.
     """
-    repeated = stored(repeated_chunks(docs, id_column=id_column, text_column=text_column, mean_lines=mean_lines),
+    repeated = stored(repeated_chunks(docs, id_column=id_column, text_column=text_column, mark_every=mark_every),
                       "repeated-chunks")
-    surplus = (_found(docs, id_column, text_column, mean_lines).drop("chunk")
+    surplus = (_found(docs, id_column, text_column, mark_every).drop("chunk")
                .join(repeated, "hash").where(~F.col("id").eqNullSafe(F.col("keeper")))
                .select(F.col("id").alias("from_id"), F.col("content").alias("from_content"),
                        F.struct("start", "lines").alias("part"))

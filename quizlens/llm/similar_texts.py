@@ -63,15 +63,19 @@ def _possible(sketches: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.min("id").alias("id")))
 
 
-def _groups(sets: DataFrame) -> DataFrame:
-    """``token`` and ``key`` of every class in each group: its rarest tokens, as far as links need them."""
+def _common_tokens(sets: DataFrame) -> DataFrame:
+    """``key``, ``n`` and the ``tokens`` of every class that others have too, rarest first."""
     tokens = sets.select("key", "n", F.explode("tokens").alias("token"))
     spread = stored(tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1"), "token-counts")
-    ranked = (tokens.join(spread, "token").groupBy("key", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("held", "token"))).alias("common")))
-    alone = F.col("n") - F.size("common")
+    return (tokens.join(spread, "token").groupBy("key", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("held", "token")))["token"].alias("tokens")))
+
+
+def _groups(sets: DataFrame) -> DataFrame:
+    """``token`` and ``key`` of every class in each group: its rarest tokens, as far as links need them."""
+    alone = F.col("n") - F.size("tokens")
     use = F.greatest(F.lit(0), _prefix(F.col("n"), F.lit(1)) - alone)
-    return ranked.select("key", F.explode(F.slice("common", F.lit(1), use)).alias("c")).select("key", "c.token")
+    return sets.select("key", F.explode(F.slice("tokens", F.lit(1), use)).alias("token"))
 
 
 def _leader_links(groups: DataFrame, labels: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
@@ -127,17 +131,17 @@ class _Tree:
                      for y in range(max(x, b * LEAF), min(count, b * LEAF + LEAF))]
 
 
-def tree_links(keys: np.ndarray, labels: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def tree_links(keys: np.ndarray, labels: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect different components within one group, none where others already connect them.
 
-    Tokens held by several sets get a bit each, so shared bits are shared tokens.
+    ``sets`` may lack tokens that no other set has; ``sizes`` counts them.  Tokens held by
+    several sets get a bit each, so shared bits are shared tokens.
     """
-    sizes = np.array([len(s) for s in sets], dtype=np.int64)
     order = np.lexsort((labels, sizes))
     keys, labels, sizes, sets = keys[order], labels[order], sizes[order], [sets[i] for i in order]
     tokens, place, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     number = np.cumsum(held > 1) - 1
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     common = held[place] > 1
     flags = np.zeros((len(sets), (int((held > 1).sum()) + 63) // 64 * 64 or 64), dtype=bool)
     flags[owner[common], number[place[common]]] = True
@@ -160,7 +164,8 @@ def tree_links(keys: np.ndarray, labels: np.ndarray, sets: list[np.ndarray]) ->
 
 def _group_links(frame: pd.DataFrame) -> pd.DataFrame:
     frame = frame.drop_duplicates("key")
-    links = tree_links(frame["key"].to_numpy(), frame["label"].to_numpy(), list(frame["tokens"])) if len(frame) > 1 else []
+    columns = [frame[c].to_numpy() for c in ("key", "label", "n")]
+    links = tree_links(*columns, list(frame["tokens"])) if len(frame) > 1 else []
     return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
@@ -178,7 +183,7 @@ def _remaining_links(groups: DataFrame, labels: DataFrame, sets: DataFrame) -> D
     own = F.pmod(F.xxhash64("key", F.lit(-1)), parts).cast("int")
     met = F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.struct(F.least(p, own).alias("i"), F.greatest(p, own).alias("j")))
     dealt = groups.join(stored(mixed, "mixed-groups"), "token").select("token", "key", F.explode(met).alias("part"))
-    return (stored(dealt, "group-members").join(labels, "key").join(sets.select("key", "tokens"), "key")
+    return (stored(dealt, "group-members").join(labels, "key").join(sets.select("key", "n", "tokens"), "key")
             .groupBy("token", "part").applyInPandas(_group_links, "a long, b long"))
 
 
@@ -200,9 +205,10 @@ def similar_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column
     possible = stored(_possible(sketches.where("n > 0")), "possible-texts")
     side = F.broadcast(possible) if possible.count() <= BROADCAST_ROWS else possible
     chosen = side.select(F.col("id").alias("chosen"), F.col("key").alias("own"))
-    sets = stored(rows.join(chosen, F.col("id").eqNullSafe(F.col("chosen"))).select("own", tokens.alias("tokens"))
-                  .select("own", n.alias("n"), "tokens", key.alias("key")).where("own = key").drop("own")
-                  .dropDuplicates(["key"]), "text-sets")
+    chosen_sets = stored(rows.join(chosen, F.col("id").eqNullSafe(F.col("chosen"))).select("own", tokens.alias("tokens"))
+                         .select("own", n.alias("n"), "tokens", key.alias("key")).where("own = key").drop("own")
+                         .dropDuplicates(["key"]), "text-sets")
+    sets = stored(_common_tokens(chosen_sets), "common-sets")
     groups = stored(_groups(sets), "text-groups")
     labels = stored(groups.select("key", F.col("key").alias("label")).distinct(), "set-labels")
     for turn in range(LEADER_ROUNDS):
