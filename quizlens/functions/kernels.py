@@ -11,6 +11,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -46,7 +47,6 @@ def heavy_hitter_summary(k: int):
 # ---------------------------------------------------------------------------
 # Workbook (.xlsx) decoding
 
-MAX_PART_BYTES = 1 << 30  # refuse to inflate any archive member beyond 1 GiB
 _REL_OFFICE_DOC = "officeDocument"
 _REL_SHARED = "sharedStrings"
 _CELL_REF = re.compile(r"^([A-Za-z]+)([0-9]*)$")
@@ -75,13 +75,8 @@ def _attr(el, name: str):
 
 
 def _read_member(zf: zipfile.ZipFile, name: str) -> bytes:
-    try:
-        info = zf.getinfo(name)
-    except KeyError as exc:
-        raise UnreadableWorkbook(f"missing part {name}") from exc
-    if info.file_size > MAX_PART_BYTES:
-        raise UnreadableWorkbook(f"part {name} too large")
-    return zf.read(info)
+    with _open_member(zf, name) as part:
+        return part.read()
 
 
 def _open_member(zf: zipfile.ZipFile, name: str):
@@ -89,8 +84,6 @@ def _open_member(zf: zipfile.ZipFile, name: str):
         info = zf.getinfo(name)
     except KeyError as exc:
         raise UnreadableWorkbook(f"missing part {name}") from exc
-    if info.file_size > MAX_PART_BYTES:
-        raise UnreadableWorkbook(f"part {name} too large")
     return zf.open(info)
 
 
@@ -111,9 +104,12 @@ def _cell_value(c, shared: list[str] | None) -> tuple[str | None, bool]:
         return shared[idx], True
     if typ == "b":
         return ("TRUE" if raw.strip() in ("1", "true") else "FALSE"), False
-    if typ in ("str", "e"):
+    if typ != "n":  # formula text, errors, dates
+        return raw, True
+    try:
+        return format_number(raw), False
+    except ValueError:
         return raw, True
-    return format_number(raw), False
 
 
 def _resolve(base_dir: str, target: str) -> str:
@@ -188,11 +184,9 @@ def format_number(text: str) -> str:
     return repr(v)
 
 
-def first_sheet_cells(content: bytes):
-    """(cells, headers, n_rows, has_verdict) of the first sheet in workbook order.
+def open_first_sheet(content: bytes):
+    """(archive, part name, shared strings) of the first sheet in workbook order.
 
-    cells: list of (sheet_row, col, value, is_text) for every filled cell;
-    headers: column -> text of its row-1 cell.
     Raises zipfile.BadZipFile for non-archives and UnreadableWorkbook otherwise.
     """
     zf = zipfile.ZipFile(io.BytesIO(content))
@@ -214,12 +208,16 @@ def first_sheet_cells(content: bytes):
     sheet_part = wb_rels[rid][1]
     shared_part = next((t for typ, t in wb_rels.values() if typ == _REL_SHARED), None)
     shared = _shared_strings(zf, shared_part)
-    cells = []
-    rows_with_cells = set()
+    return zf, sheet_part, shared
+
+
+def sheet_cells(zf: zipfile.ZipFile, part: str, shared: list[str] | None):
+    """(sheet_row, col, value, is_text) of every filled cell, in file order.
+
+    Each <row> is decoded and then cleared, so memory holds one row of the sheet.
+    """
     row_counter = 0
-    # Stream the sheet: each <row> is decoded and then cleared, so memory holds
-    # the decoded cells, not the XML tree of the whole sheet.
-    for _, row in ET.iterparse(_open_member(zf, sheet_part), events=("end",)):
+    for _, row in ET.iterparse(_open_member(zf, part), events=("end",)):
         if _local(row.tag) != "row":
             continue
         r_attr = row.get("r")
@@ -232,46 +230,50 @@ def first_sheet_cells(content: bytes):
             m = _CELL_REF.match(ref) if ref else None
             col_counter = _col_index(m.group(1)) if m else col_counter + 1
             value, is_text = _cell_value(c, shared)
-            if value is None:
-                continue
-            cells.append((row_counter, col_counter, value, is_text))
-            rows_with_cells.add(row_counter)
+            if value is not None:
+                yield row_counter, col_counter, value, is_text
         row.clear()
-    headers = {col: v for (r, col, v, _) in cells if r == 1}
-    has_verdict = any(v == "Correct / Incorrect" for v in headers.values())
-    n_rows = sum(1 for r in rows_with_cells if r > 1)
-    return cells, headers, n_rows, has_verdict
 
 
 def decode_one(path: str, file_name: str, extension: str, content: bytes | None):
-    """(status row, cell rows) of one export file; a failure yields no cell rows."""
+    """The status row of one export file, then its cell rows; a failure yields no cell rows.
+
+    A first pass over the sheet finds headers and errors, a second one emits the cells.
+    """
     status = dict(path=path, file_name=file_name, kind="status", status="ok", error=None,
                   n_rows=None, row_no=None, col=None, header=None, value=None,
                   is_text=None, has_verdict=None)
     if extension == "xls":
-        status.update(status="unsupported", error="legacy binary .xls workbooks are not decoded")
-        return status, []
+        yield status | dict(status="unsupported", error="legacy binary .xls workbooks are not decoded")
+        return
     data = content or b""
     if not zipfile.is_zipfile(io.BytesIO(data)):
-        status.update(status="not_zip", error="file is not a zip archive")
-        return status, []
+        yield status | dict(status="not_zip", error=(
+            "hidden file: rename it to have it read" if content is None else "file is not a zip archive"))
+        return
+    headers: dict[int, str] = {}
+    n_rows = last_row = 0
     try:
-        cells, headers, n_rows, has_verdict = first_sheet_cells(data)
+        sheet = open_first_sheet(data)
+        for r, col, value, _ in sheet_cells(*sheet):
+            if r == 1:
+                headers[col] = value
+            elif r != last_row:
+                n_rows += 1
+            last_row = r
     except zipfile.BadZipFile as exc:
-        status.update(status="not_zip", error=f"bad zip archive: {exc}"[:200])
-        return status, []
+        yield status | dict(status="not_zip", error=f"bad zip archive: {exc}")
+        return
     except Exception as exc:  # any decoding failure marks only this file
-        status.update(status="unreadable", error=f"{type(exc).__name__}: {exc}"[:200])
-        return status, []
-    status.update(n_rows=n_rows, has_verdict=has_verdict)
-    rows = []
-    for (r, col, v, is_text) in cells:
-        if r <= 1 or col not in headers:
-            continue
-        rows.append(dict(path=path, file_name=file_name, kind="cell", status=None, error=None,
-                         n_rows=None, row_no=r - 1, col=col, header=headers[col], value=v,
-                         is_text=is_text, has_verdict=has_verdict))
-    return status, rows
+        yield status | dict(status="unreadable", error=f"{type(exc).__name__}: {exc}")
+        return
+    has_verdict = "Correct / Incorrect" in headers.values()
+    yield status | dict(n_rows=n_rows, has_verdict=has_verdict)
+    for r, col, value, is_text in sheet_cells(*sheet):
+        if r > 1 and col in headers:
+            yield dict(path=path, file_name=file_name, kind="cell", status=None, error=None,
+                       n_rows=None, row_no=r - 1, col=col, header=headers[col], value=value,
+                       is_text=is_text, has_verdict=has_verdict)
 
 
 def decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,10 +282,8 @@ def decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         cols = batch.to_pydict()
         for path, name, ext, content in zip(cols["path"], cols["file_name"],
                                             cols["extension"], cols["content"]):
-            status, rows = decode_one(path, name, ext, content)
-            out = [status] + rows
-            for start in range(0, len(out), 8192):
-                chunk = out[start:start + 8192]
+            rows = decode_one(path, name, ext, content)
+            while chunk := list(islice(rows, 8192)):
                 yield pa.RecordBatch.from_pylist(chunk, schema=DECODED_SCHEMA)
 
 

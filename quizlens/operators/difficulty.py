@@ -122,8 +122,9 @@ def topic_mastery(r: DataFrame, threshold: float = config.MASTERY_THRESHOLD) ->
     shares = (knowledge_rows(r).filter(F.col("player").isNotNull())
               .groupBy("topic", "player")
               .agg(_correct().alias("_c"), F.count(F.lit(1)).alias("_n"))
-              .select("topic", (F.col("_c") / F.col("_n")).alias("share")))
-    meets = F.when(F.lit(100.0) * F.col("share") >= F.lit(float(threshold)), 1).otherwise(0)
+              .select("topic", "_c", "_n", (F.col("_c") / F.col("_n")).alias("share")))
+    # Compared without a quotient, whose rounding could miss a share right at the threshold.
+    meets = F.when(F.lit(100) * F.col("_c") >= F.lit(float(threshold)) * F.col("_n"), 1).otherwise(0)
     return (shares.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("players"), F.avg("share").alias("avg_share"),
                  F.avg(meets).alias("_m"))
@@ -144,20 +145,24 @@ def question_discrimination(r: DataFrame, attempts: DataFrame) -> DataFrame:
 
     discrimination is the point-biserial correlation (Pearson's r with the 0/1
     correct flag) between a response's correctness and its attempt's percent
-    correct, over knowledge rows with a player.  Attempts are aggregated
-    first and joined back on the attempt key (AQE splits a hot attempt such
-    as a shared nickname); the correlation is a mergeable aggregate.  Null
+    correct, over knowledge rows with a player.  Responses are counted per
+    attempt, question and correctness before the join, so a shared nickname
+    brings one row per question; the counts then weigh the correlation.  Null
     when either side has no variance.
     """
     keys = ["player", "session", "timepoint"]
     rows = (knowledge_rows(r).filter(F.col("player").isNotNull() & F.col("question").isNotNull())
-            .select(*keys, "question", F.col("is_correct").cast("double").alias("_x")))
+            .groupBy(*keys, "question", F.col("is_correct").cast("double").alias("_x"))
+            .agg(F.count(F.lit(1)).alias("_w")))
     scores = attempts.select(*keys, F.col("pct_correct").alias("_y"))
     joined = rows.join(scores, keys)
-    corr = F.try_divide(F.covar_pop("_x", "_y"),
-                        F.stddev_pop("_x") * F.stddev_pop("_y"))
+    w, x, y = F.col("_w"), F.col("_x"), F.col("_y")
+    known = F.when(y.isNotNull(), w)
+    n, sx, sy = F.sum(known), F.sum(known * x), F.sum(known * y)
+    spread = (n * F.sum(known * x * x) - sx * sx) * (n * F.sum(known * y * y) - sy * sy)
+    corr = F.try_divide(n * F.sum(known * x * y) - sx * sy, F.sqrt(F.when(spread > 1e-9, spread)))
     return (joined.groupBy("question")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("_p"), corr.alias("_r"))
+            .agg(F.sum(w).alias("n"), (F.sum(w * x) / F.sum(F.when(x.isNotNull(), w))).alias("_p"), corr.alias("_r"))
             .select("question", "n", round2(F.lit(100.0) * F.col("_p")).alias("pct_correct"),
                     F.when(~F.isnan("_r"), F.col("_r")).alias("discrimination")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quizlens import config
 from quizlens.operators.scores import pivot_timepoints
 from quizlens.operators.survey import participant_construct_aggs, with_lowered_question
-from quizlens.operators.text import first_value
+from quizlens.operators.text import with_first_text
 from quizlens.schema import ATTEMPT_KEYS, PARTICIPANT_KEYS
 
 TEXT_COLUMNS = ("intended_application", "feedback")
@@ -17,12 +17,12 @@ PROFILE_MEASURES = ("final_score",) + tuple(
 
 
 def attempt_profile(r: DataFrame) -> DataFrame:
-    """Per attempt: final score, construct means and first comments, in one aggregate."""
+    """Per attempt: final score, construct means and first comments, the comments joined on."""
     rows = with_lowered_question(r.filter(F.col("player").isNotNull()))
-    return (rows.groupBy(*ATTEMPT_KEYS)
-            .agg(F.max("total_points").alias("final_score"),
-                 *participant_construct_aggs(config.PARTICIPANT_CONSTRUCTS),
-                 *[first_value(c).alias(c) for c in TEXT_COLUMNS]))
+    attempts = (rows.groupBy(*ATTEMPT_KEYS)
+                .agg(F.max("total_points").alias("final_score"),
+                     *participant_construct_aggs(config.PARTICIPANT_CONSTRUCTS)))
+    return with_first_text(attempts, r, TEXT_COLUMNS)
 
 
 def participant_profile(r: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ ATTEMPT_COLUMNS = ATTEMPT_KEYS + (
 )
 
 # Number of equal-width score buckets used for distributed prefix sums.
-PERCENTILE_BUCKETS = 1024
+PERCENTILE_BUCKETS = 128
+#: Parts into which attempts with the same score are dealt to meet their percentile.
+RANK_COPIES = 16
 
 
 def attempt_summary(r: DataFrame) -> DataFrame:
@@ -99,18 +101,16 @@ def score_ranks(scores: DataFrame, group: str = "timepoint", value: str = "score
     round2(100 * (below + (ties + 1) / 2) / n).
 
     The global prefix sum is computed without moving all values into one
-    task: distinct values are counted, assigned to equal-width buckets of
-    their group's [min, max] range, bucket totals (at most ``buckets`` per
-    group) give each bucket's offset, and a window partitioned by bucket adds
-    the ties below within the bucket.
+    task: distinct values are counted and dealt into buckets between approximate
+    quantiles of the distinct values, which an outlier can't empty.  Bucket
+    totals (at most ``buckets`` per group) give each bucket's offset, and a
+    window partitioned by bucket adds the ties below within the bucket.
     """
     hist = scores.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    bounds = hist.groupBy(group).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"),
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = hist.groupBy(group).agg(F.percentile_approx(value, cuts).alias("_cuts"),
                                      F.sum("_n").alias("_total"))
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(
-        F.floor((F.col(value) - F.col("_lo")) / span * F.lit(buckets)),
-        F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
+    bucket = F.size(F.filter("_cuts", lambda c: c < F.col(value)))
     # One row per group: a bounded broadcast.
     hist = hist.join(F.broadcast(bounds), group).withColumn("_bucket", bucket)
     bucket_totals = hist.groupBy(group, "_bucket").agg(F.sum("_n").alias("_bn"))
@@ -135,7 +135,11 @@ def attempt_percentiles(attempts: DataFrame) -> DataFrame:
     scores = (attempts.filter(F.col("final_score").isNotNull())
               .select("timepoint", F.col("final_score").alias("score")))
     ranks = score_ranks(scores).withColumnRenamed("score", "final_score")
-    return attempts.join(ranks, ["timepoint", "final_score"], "left")
+    # A common score, or none, is met in several parts; each part gets its own copy of the ranks.
+    part = F.pmod(F.xxhash64("player", "session"), F.lit(RANK_COPIES)).cast("int")
+    copies = ranks.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(RANK_COPIES - 1))))
+    return (attempts.withColumn("_part", part)
+            .join(copies, ["timepoint", "final_score", "_part"], "left").drop("_part"))
 
 
 def wide_report(attempts: DataFrame, target: float = config.TARGET_SCORE) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,9 +28,19 @@ def first_value(col: str):
 def first_text(r: DataFrame,
                cols: Iterable[str] = ("intended_application", "feedback")) -> DataFrame:
     """Per attempt, the first non-null value of each free-text column in row order."""
+    attempts = r.filter(F.col("player").isNotNull()).select(*ATTEMPT_KEYS).distinct()
+    return with_first_text(attempts, r, cols)
+
+
+def with_first_text(attempts: DataFrame, r: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Add each attempt's first texts; only the few responses that hold text are sorted for it."""
     cols = list(cols)
-    return (r.filter(F.col("player").isNotNull()).groupBy(*ATTEMPT_KEYS)
-            .agg(*[first_value(c).alias(c) for c in cols]))
+    holds = F.coalesce(*[F.col(c) for c in cols]).isNotNull()
+    keys = [F.col(k).alias(f"_{k}") for k in ATTEMPT_KEYS]
+    texts = (r.filter(F.col("player").isNotNull() & holds).groupBy(*keys)
+             .agg(*[first_value(c).alias(c) for c in cols]))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ATTEMPT_KEYS])
+    return attempts.join(texts, same, "left").drop(*[f"_{k}" for k in ATTEMPT_KEYS])
 
 
 def feedback_words(r: DataFrame, col: str = "feedback",

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from quizlens.operators import audit as A
 from quizlens.operators import difficulty as D
 from quizlens.operators import metrics as M
@@ -20,7 +22,7 @@ from quizlens.operators import survey as V
 from quizlens.operators import text as T
 from quizlens.plans import ingest as IG
 from quizlens.plans import report as RP
-from quizlens.sinks.reports import CSV_READ_OPTIONS, read_csv_report
+from quizlens.sinks.reports import CSV_READ_OPTIONS, read_csv_report, read_question_list
 from quizlens.schema import RESPONSE_SCHEMA
 from quizlens.sinks.storage import new_run_folder, publish_table, read_published
 from quizlens.sources import workbooks as W
@@ -29,7 +31,7 @@ from quizlens.sources.tables import read_export_files, read_response_tables
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
     """The typed response table of a folder's quiz and survey tables."""
-    quiz, survey = read_response_tables(spark, folder, spread=True)
+    quiz, survey = read_response_tables(spark, folder)
     return R.conform_responses(quiz, survey)
 
 
@@ -48,39 +50,39 @@ def conform_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_from_filename(spark: SparkSession, folder: str) -> DataFrame:
-    return R.file_tags(*read_response_tables(spark, folder, spread=True))
+    return R.file_tags(*read_response_tables(spark, folder))
 
 
 def union_exports(spark: SparkSession, folder: str) -> DataFrame:
-    return R.union_exports(*read_response_tables(spark, folder, spread=True))
+    return R.union_exports(*read_response_tables(spark, folder))
 
 
 def correctness_flag(spark: SparkSession, folder: str) -> DataFrame:
-    return R.correctness_flags(*read_response_tables(spark, folder, spread=True))
+    return R.correctness_flags(*read_response_tables(spark, folder))
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    return R.coerce_numeric(*read_response_tables(spark, folder, spread=True))
+    return R.coerce_numeric(*read_response_tables(spark, folder))
 
 
 def question_number(spark: SparkSession, folder: str) -> DataFrame:
-    return R.question_numbers(*read_response_tables(spark, folder, spread=True))
+    return R.question_numbers(*read_response_tables(spark, folder))
 
 
 def likert_encode(spark: SparkSession, folder: str) -> DataFrame:
-    return R.likert_answers(*read_response_tables(spark, folder, spread=True))
+    return R.likert_answers(*read_response_tables(spark, folder))
 
 
 def classify_topic(spark: SparkSession, folder: str) -> DataFrame:
-    return R.question_topics(*read_response_tables(spark, folder, spread=True))
+    return R.question_topics(*read_response_tables(spark, folder))
 
 
 def pseudonymize(spark: SparkSession, folder: str) -> DataFrame:
-    return R.player_pseudonyms(*read_response_tables(spark, folder, spread=True))
+    return R.player_pseudonyms(*read_response_tables(spark, folder))
 
 
 def mask_survey_rows(spark: SparkSession, folder: str) -> DataFrame:
-    quiz, survey = read_response_tables(spark, folder, spread=True)
+    quiz, survey = read_response_tables(spark, folder)
     return R.mask_survey_rows(R.conform_responses(quiz, survey, keep_raw_flag=True))
 
 
@@ -105,11 +107,11 @@ def timepoint_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return A.response_quality_audit(*read_response_tables(spark, folder, spread=True))
+    return A.response_quality_audit(*read_response_tables(spark, folder))
 
 
 def duplicate_export_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return A.duplicate_export_audit(*read_response_tables(spark, folder, spread=True))
+    return A.duplicate_export_audit(*read_response_tables(spark, folder))
 
 
 # Scores ------------------------------------------------------------------------
@@ -369,19 +371,18 @@ def participant_summary_report(spark: SparkSession, folder: str) -> DataFrame:
 def top_words_report(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "top_words_report")
     r = responses(spark, folder)
-    RP.top_words_report(r, out)
-    return T.top_words(T.word_frequency(r))
+    written = read_csv_report(spark, RP.top_words_report(r, out)).select("word", F.col("count").cast("bigint"))
+    return T.top_words(written)
 
 
 def question_list_file(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "question_list_file")
     r = responses(spark, folder)
-    RP.question_list_file(r, out)
-    return T.question_lines(T.question_catalog(T.distinct_questions(r)))
+    return read_question_list(spark, RP.question_list_file(r, out))
 
 
 def assessment_report(spark: SparkSession, folder: str) -> DataFrame:
-    quiz, survey = read_response_tables(spark, folder, spread=True)
+    quiz, survey = read_response_tables(spark, folder)
     return RP.assessment_report(quiz, survey, new_run_folder(spark, "assessment_report"))
 
 
@@ -414,12 +415,12 @@ def export_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    quiz, survey = read_response_tables(spark, folder, spread=True)
+    quiz, survey = read_response_tables(spark, folder)
     return IG.response_table_ingest(quiz, survey, new_run_folder(spark, "response_table_ingest"))
 
 
 def pseudonymized_export(spark: SparkSession, folder: str) -> DataFrame:
-    quiz, survey = read_response_tables(spark, folder, spread=True)
+    quiz, survey = read_response_tables(spark, folder)
     return IG.pseudonymized_export(quiz, survey, new_run_folder(spark, "pseudonymized_export"))
 
 

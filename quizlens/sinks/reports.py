@@ -56,3 +56,12 @@ def write_question_list(lines: DataFrame, base: str) -> str:
     """UTF-8 text: each catalogue line followed by one empty line, in n order."""
     text = (lines.orderBy("n").select(F.concat(F.col("line"), F.lit("\n")).alias("value")))
     return publish_table(text, base, fmt="text", options={"lineSep": "\n"})
+
+
+def read_question_list(spark, version: str) -> DataFrame:
+    """The written list as ``n``, ``question`` and ``line``; a question may span several lines."""
+    text = spark.read.text(version, lineSep="\n\n").withColumn("line", F.regexp_replace("value", r"^\n+|\n$", ""))
+    parts = r"(?s)^(\d+): (.*)$"
+    return text.where("line != ''").select(
+        F.regexp_extract("line", parts, 1).cast("int").alias("n"),
+        F.regexp_extract("line", parts, 2).alias("question"), "line")

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +61,25 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return [str(s.getPath().toString()) for s in found]
 
 
+class ListedFile(NamedTuple):
+    root: str
+    path: str
+    length: int
+    modified: datetime
+
+
+def list_files(spark: SparkSession, root: str) -> list[ListedFile]:
+    """Every file below a folder, whatever its name and size."""
+    fs, p = _fs(spark, root)
+    base = str(fs.getFileStatus(p).getPath().toString())
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(ListedFile(base, str(f.getPath().toString()), int(f.getLen()),
+                                datetime.fromtimestamp(f.getModificationTime() / 1000)))
+    return found
+
+
 def new_version_path(base: str) -> str:
     return f"{base.rstrip('/')}/v-{_stamp()}"
 

@@ -111,3 +111,33 @@ def test_folder_ingest_round_trip(spark, export_folder, scratch):
     assert by_file["rmf02_POST_KAHOOT.XLSX"][0].session == "02"
     assert sorted(r.status for r in status.collect()) == ["not_zip", "unreadable",
                                                           "unsupported"]
+
+
+def test_odd_cells_keep_their_text():
+    from quizlens.functions.kernels import decode_one
+    from tests.workbook_files import workbook_bytes as book
+    import io
+    import zipfile
+
+    plain = book([["Player", "Question"], ["ann", 12.5]], use_shared=False)
+    changed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(plain)) as old, zipfile.ZipFile(changed, "w") as new:
+        for name in old.namelist():
+            data = old.read(name)
+            if b"12.5" in data:
+                data = data.replace(b"<v>12.5</v></c>", b'<v>12.5</v></c><c r="A3" t="d"><v>2025-01-31</v></c><c r="B3"><v>n/k</v></c>')
+            new.writestr(name, data)
+    status, *cells = decode_one("p", "f", "xlsx", changed.getvalue())
+    assert status["status"] == "ok"
+    assert {"12.5", "2025-01-31", "n/k"} <= {c["value"] for c in cells}
+
+
+def test_folder_listing_shows_empty_and_hidden_files(spark, scratch):
+    os.makedirs(f"{scratch}/in/sub")
+    book = workbook_bytes(quiz_rows("ann"))
+    for name, data in {"a_Kahoot.xlsx": book, "empty_Kahoot.xlsx": b"", "sub/_b_Kahoot.xlsx": book, ".c_Kahoot.xlsx": book}.items():
+        with open(f"{scratch}/in/{name}", "wb") as fh:
+            fh.write(data)
+    files = read_export_folder(spark, f"{scratch}/in")
+    status = {r.file_name: r.status for r in W.workbook_status(W.decode_exports(files)).collect()}
+    assert status == {"a_Kahoot.xlsx": "ok", "empty_Kahoot.xlsx": "not_zip", "_b_Kahoot.xlsx": "not_zip", ".c_Kahoot.xlsx": "not_zip"}
