@@ -9,7 +9,6 @@ inside the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from quizlens.operators import audit as A
