@@ -61,21 +61,18 @@ class Vocabulary:
         ``bounds`` holds where parts begin, ``ranks`` the rank of each part's merge with the
         next one.  A merge deletes one boundary and renews the two ranks beside it.
         """
-        none = len(self.ranks)
+        get, none = self.ranks.get, len(self.ranks)
         bounds = list(range(len(word) + 1))
-
-        def rank(i: int) -> int:
-            if i < 0 or i + 2 >= len(bounds):
-                return none
-            return self.ranks.get((word[bounds[i]:bounds[i + 1]], word[bounds[i + 1]:bounds[i + 2]]), none)
-
-        ranks = [rank(i) for i in range(len(word))]
+        ranks = [get(pair, none) for pair in zip(word, word[1:])] + [none]
         while (least := min(ranks)) < none:
             i = ranks.index(least)
-            del bounds[i + 1], ranks[i + 1]
-            ranks[i] = rank(i)
+            del bounds[i + 1], ranks[i]
+            start, end = bounds[i], bounds[i + 1]
+            part = word[start:end]
+            if i + 2 < len(bounds):
+                ranks[i] = get((part, word[end:bounds[i + 2]]), none)
             if i:
-                ranks[i - 1] = rank(i - 1)
+                ranks[i - 1] = get((word[bounds[i - 1]:start], part), none)
         return [word[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _merged_long(self, word: str) -> list[str]:
@@ -109,7 +106,7 @@ class Vocabulary:
 
     def word_ids(self, word: str) -> tuple[int, ...]:
         if (ids := self.known.get(word)) is None:
-            signs = "".join(self.signs[b] for b in word.encode())
+            signs = word.encode().decode("latin-1").translate(self.signs)
             parts = self._merged(signs) if len(signs) <= SHORT else self._merged_long(signs)
             ids = tuple(self.ids[p] for p in parts)
             if len(word) <= SHORT:
