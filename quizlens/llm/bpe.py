@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import heapq
 import json
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers split text: contractions, letters, digits, other signs, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 #: Longer words find their next merge with a heap instead of a scan.
 SHORT = 200
 
@@ -37,97 +39,105 @@ def byte_signs() -> list[str]:
 
 
 class Vocabulary:
-    """Encodes and decodes single texts."""
+    """Encodes and decodes single texts.  Ids travel as the bytes of 32-bit integers."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        self.ids = spec["model"]["vocab"]
-        self.ranks = {(a, b): rank for rank, (a, b) in enumerate(merges)}
-        self.signs = byte_signs()
-        byte_of = {sign: byte for byte, sign in enumerate(self.signs)}
-        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.added = added
-        self.bytes = {i: bytes(byte_of[c] for c in token) for token, i in self.ids.items()}
-        self.bytes |= {i: token.encode() for token, i in added.items()}
+        ids = spec["model"]["vocab"]
+        signs = byte_signs()
+        byte_of = {sign: byte for byte, sign in enumerate(signs)}
+        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.byte_ids = [ids[sign] for sign in signs]
+        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)}
+        self.made = [ids[a + b] for a, b in merges]
+        self.bytes = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
+        self.bytes |= {i: token.encode() for token, i in self.added.items()}
         self.split = regex.compile(SPLIT)
-        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        special = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
+        self.special = regex.compile(f"({special})") if special else None
+        self.known = KnownWords(self)
 
-    def _merged(self, word: str) -> list[str]:
-        """The word's parts after all merges, lowest rank first, then leftmost.
+    def merged(self, word: bytes) -> list[int]:
+        """Ids of the word's parts after all merges, lowest rank first, then leftmost.
 
-        ``bounds`` holds where parts begin, ``ranks`` the rank of each part's merge with the
-        next one.  A merge deletes one boundary and renews the two ranks beside it.
+        ``parts`` holds the part behind each boundary, ``ranks`` the rank of its merge with
+        the next one.  A merge deletes one boundary and renews the two ranks beside it.
         """
-        get, none = self.ranks.get, len(self.ranks)
-        bounds = list(range(len(word) + 1))
-        ranks = [get(pair, none) for pair in zip(word, word[1:])] + [none]
+        get, made, none = self.ranks.get, self.made, len(self.made)
+        parts = [self.byte_ids[byte] for byte in word]
+        ranks = [get(pair, none) for pair in zip(parts, parts[1:])] + [none]
         while (least := min(ranks)) < none:
             i = ranks.index(least)
-            del bounds[i + 1], ranks[i]
-            start, end = bounds[i], bounds[i + 1]
-            part = word[start:end]
-            if i + 2 < len(bounds):
-                ranks[i] = get((part, word[end:bounds[i + 2]]), none)
+            del parts[i + 1], ranks[i]
+            part = parts[i] = made[least]
+            if i + 1 < len(parts):
+                ranks[i] = get((part, parts[i + 1]), none)
             if i:
-                ranks[i - 1] = get((word[bounds[i - 1]:start], part), none)
-        return [word[a:b] for a, b in zip(bounds, bounds[1:])]
+                ranks[i - 1] = get((parts[i - 1], part), none)
+        return parts
 
-    def _merged_long(self, word: str) -> list[str]:
+    def merged_long(self, word: bytes) -> list[int]:
         """The same for a long word: possible merges wait in a heap; outdated ones are skipped."""
         size = len(word)
+        parts: list[int | None] = [self.byte_ids[byte] for byte in word]
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         queue: list[tuple[int, int, int, int]] = []
 
         def offer(a: int) -> None:
             if a >= 0 and after[a] < size:
-                b = after[a]
-                rank = self.ranks.get((word[a:b], word[b:after[b]]))
-                if rank is not None:
-                    heapq.heappush(queue, (rank, a, b, after[b]))
+                pair = parts[a], parts[after[a]]
+                if (rank := self.ranks.get(pair)) is not None:
+                    heapq.heappush(queue, (rank, a, *pair))
 
         for a in range(size):
             offer(a)
         while queue:
-            _, a, b, end = heapq.heappop(queue)
-            if after[a] == b and b < size and after[b] == end:
-                after[a], after[b] = end, -1
-                if end < size:
-                    before[end] = a
+            rank, a, left, right = heapq.heappop(queue)
+            b = after[a]
+            if parts[a] == left and b < size and parts[b] == right:
+                parts[a], parts[b] = self.made[rank], None
+                after[a] = after[b]
+                if after[a] < size:
+                    before[after[a]] = a
                 offer(before[a])
                 offer(a)
-        parts, a = [], 0
-        while a < size:
-            parts.append(word[a:after[a]])
-            a = after[a]
-        return parts
-
-    def word_ids(self, word: str) -> tuple[int, ...]:
-        if (ids := self.known.get(word)) is None:
-            signs = word.encode().decode("latin-1").translate(self.signs)
-            parts = self._merged(signs) if len(signs) <= SHORT else self._merged_long(signs)
-            ids = tuple(self.ids[p] for p in parts)
-            if len(word) <= SHORT:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[word] = ids
-        return ids
+        return [part for part in parts if part is not None]
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def encode(self, text: str) -> bytes:
+        ids: list[bytes] = []
         for piece in self.special.split(text) if self.special else [text]:
             if piece in self.added:
-                ids.append(self.added[piece])
+                ids.append(array("i", [self.added[piece]]).tobytes())
             else:
-                for word in self.split.findall(piece):
-                    ids += self.word_ids(word)
-        return ids
+                ids += map(self.known.__getitem__, self.split.findall(piece))
+        return b"".join(ids)
 
     def decode(self, ids: list[int]) -> str:
         """The text; bytes that are no UTF-8 become replacement characters, unknown ids nothing."""
-        return b"".join([self.bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        try:
+            parts = b"".join(map(self.bytes.__getitem__, ids))
+        except KeyError:
+            parts = b"".join([self.bytes.get(i, b"") for i in ids])
+        return parts.decode("utf-8", "replace")
+
+
+class KnownWords(dict[str, bytes]):
+    """Ids of the words met so far; a new word is merged when it is looked up."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, word: str) -> bytes:
+        signs = word.encode()
+        if len(signs) > SHORT:
+            return array("i", self.vocabulary.merged_long(signs)).tobytes()
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[word] = array("i", self.vocabulary.merged(signs)).tobytes()
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -136,15 +146,17 @@ def _vocabulary(name: str) -> Vocabulary:
 
 
 def _ids_of(texts: pa.Array, name: str) -> pa.Array:
-    vocabulary = _vocabulary(name)
-    parts = [np.asarray(vocabulary.encode(t.as_py() or ""), dtype=np.int32) for t in texts]
-    ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate(parts) if parts else np.empty(0, np.int32))
+    encode = _vocabulary(name).encode
+    rows = [encode(text or "") for text in texts.to_pylist()]
+    ends = np.cumsum([0, *map(len, rows)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
 
 def _texts_of(rows: pa.Array, name: str) -> pa.Array:
-    vocabulary = _vocabulary(name)
-    return pa.array([vocabulary.decode(ids.as_py() or []) for ids in rows], pa.string())
+    decode = _vocabulary(name).decode
+    ids, sizes = rows.flatten().to_numpy(zero_copy_only=False), pc.fill_null(pc.list_value_length(rows), 0)
+    ends = np.cumsum([0, *sizes.to_pylist()])
+    return pa.array([decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
 
 def bpe(spark: SparkSession, vocabulary_file: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:

@@ -2,6 +2,7 @@
 
 import os
 import random
+from array import array
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def test_bpe_matches_the_library(vocabulary_file):
     texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
     texts += ["", "ab" * 2000 + " " * 900 + "é" * 300, "x" * 199, "y" * 201]
     for text in texts:
-        ids = own.encode(text)
+        ids = array("i", own.encode(text)).tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False) == text
 
