@@ -18,7 +18,9 @@ from quizlens.operators import difficulty as D
 from quizlens.operators import scores as S
 from quizlens.operators import survey as V
 
-KPI_COLUMNS = ("block", "position", "metric", "value", "value_text")
+KPI_COLUMNS = ("block", "position", "metric_id", "subject", "metric", "value", "value_text")
+#: Identifiers of the three rows per topic, in order.
+TOPIC_METRICS = ("topic_before", "topic_after", "topic_improvement")
 
 
 def label(template: str, **cols: Column) -> Column:
@@ -33,22 +35,28 @@ def label(template: str, **cols: Column) -> Column:
     return F.concat(*pieces) if len(pieces) > 1 else pieces[0]
 
 
-def _rows(df: DataFrame, block: int, items: list[tuple[Column, Column, Column]],
-          a: Column | None = None, b: Column | None = None) -> DataFrame:
-    """Emit several labelled rows per input row; order key (a, b, item index)."""
+def _rows(df: DataFrame, block: int, items: list[tuple[str, Column, Column, Column]],
+          a: Column | None = None, b: Column | None = None,
+          subject: Column | None = None) -> DataFrame:
+    """Emit several labelled rows per input row; order key (a, b, item index).
+
+    ``subject`` names what the row measures (a topic, construct, question or
+    test); null when the metric covers all responses.
+    """
     a = F.lit(0) if a is None else a
     b = F.lit("") if b is None else b
-    structs = [F.struct(F.lit(i).alias("c"), m.alias("metric"),
+    subject = F.lit(None) if subject is None else subject
+    structs = [F.struct(F.lit(i).alias("c"), F.lit(metric_id).alias("metric_id"), m.alias("metric"),
                         v.cast("double").alias("value"), t.cast("string").alias("value_text"))
-               for i, (m, v, t) in enumerate(items)]
+               for i, (metric_id, m, v, t) in enumerate(items)]
     return (df.select(a.cast("int").alias("_a"), b.cast("string").alias("_b"),
-                      F.inline(F.array(*structs)))
+                      subject.cast("string").alias("subject"), F.inline(F.array(*structs)))
             .select(F.lit(block).alias("block"), "_a", "_b", F.col("c").alias("_c"),
-                    "metric", "value", "value_text"))
+                    "metric_id", "subject", "metric", "value", "value_text"))
 
 
-def _num(metric: Column, value: Column):
-    return metric, value, F.lit(None).cast("string")
+def _num(metric_id: str, metric: Column, value: Column):
+    return metric_id, metric, value, F.lit(None).cast("string")
 
 
 def metrics_long(improvement: DataFrame) -> DataFrame:
@@ -67,14 +75,14 @@ def metrics_long(improvement: DataFrame) -> DataFrame:
 def _likert_block(lm: DataFrame, block: int, ids: list[str]) -> DataFrame:
     lab = F.col("label")
     items = [
-        _num(label(config.LABEL_LIKERT_BEFORE, label=lab), F.col("mean_before")),
-        _num(label(config.LABEL_LIKERT_AFTER, label=lab), F.col("mean_after")),
-        _num(label(config.LABEL_LIKERT_INCREASE, label=lab), F.col("pct_increase")),
-        _num(label(config.LABEL_LIKERT_TOP_BEFORE, label=lab), F.col("top_box_before")),
-        _num(label(config.LABEL_LIKERT_TOP_AFTER, label=lab), F.col("top_box_after")),
+        _num("likert_mean_before", label(config.LABEL_LIKERT_BEFORE, label=lab), F.col("mean_before")),
+        _num("likert_mean_after", label(config.LABEL_LIKERT_AFTER, label=lab), F.col("mean_after")),
+        _num("likert_increase", label(config.LABEL_LIKERT_INCREASE, label=lab), F.col("pct_increase")),
+        _num("likert_top_before", label(config.LABEL_LIKERT_TOP_BEFORE, label=lab), F.col("top_box_before")),
+        _num("likert_top_after", label(config.LABEL_LIKERT_TOP_AFTER, label=lab), F.col("top_box_after")),
     ]
     return _rows(lm.filter(F.col("construct").isin(ids)), block, items,
-                 a=F.col("construct_order"))
+                 a=F.col("construct_order"), subject=F.col("construct"))
 
 
 def _threshold_text(threshold: float) -> str:
@@ -86,7 +94,10 @@ def metrics_summary(r: DataFrame, target: float = config.TARGET_SCORE,
                     has_planned_change: bool = True,
                     attempts: DataFrame | None = None,
                     facts: DataFrame | None = None) -> DataFrame:
-    """All KPI blocks in report order: (block, position, metric, value, value_text).
+    """All KPI blocks in report order, with the columns ``KPI_COLUMNS``.
+
+    ``metric_id`` and ``subject`` tell rows with the same label apart.  Block 11
+    is left out unless the inputs have a planned-change column.
 
     ``attempts`` and ``facts`` may pass an already computed attempt summary
     and response facts (``difficulty.response_facts``) of ``r``; the topic,
@@ -101,20 +112,21 @@ def metrics_summary(r: DataFrame, target: float = config.TARGET_SCORE,
 
     kpi = S._score_kpi_select(wide.agg(*S._score_kpi_aggs(target)), ())
     blocks.append(_rows(kpi, 1, [
-        _num(F.lit(config.LABEL_MEAN_BEFORE), F.col("mean_before")),
-        _num(F.lit(config.LABEL_MEAN_AFTER), F.col("mean_after")),
-        _num(F.lit(config.LABEL_GAIN), F.col("gain")),
-        _num(F.lit(config.LABEL_PCT_IMPROVED), F.col("pct_improved")),
+        _num("score_mean_before", F.lit(config.LABEL_MEAN_BEFORE), F.col("mean_before")),
+        _num("score_mean_after", F.lit(config.LABEL_MEAN_AFTER), F.col("mean_after")),
+        _num("score_gain", F.lit(config.LABEL_GAIN), F.col("gain")),
+        _num("score_improved", F.lit(config.LABEL_PCT_IMPROVED), F.col("pct_improved")),
     ]))
     blocks.append(_rows(kpi, 2, [
-        _num(F.lit(config.LABEL_TARGET_BEFORE), F.col("pct_target_before")),
-        _num(F.lit(config.LABEL_TARGET_AFTER), F.col("pct_target_after")),
+        _num("target_before", F.lit(config.LABEL_TARGET_BEFORE), F.col("pct_target_before")),
+        _num("target_after", F.lit(config.LABEL_TARGET_AFTER), F.col("pct_target_after")),
     ]))
 
     ml = metrics_long(D.topic_improvement(D.topic_accuracy_from_facts(facts)))
     blocks.append(ml.select(F.lit(3).alias("block"), F.lit(0).alias("_a"),
                             F.col("topic").alias("_b"), F.col("position").alias("_c"),
-                            "metric", "value", F.lit(None).cast("string").alias("value_text")))
+                            F.element_at(F.array(*map(F.lit, TOPIC_METRICS)), F.col("position")).alias("metric_id"),
+                            F.col("topic").alias("subject"), "metric", "value", F.lit(None).cast("string").alias("value_text")))
 
     lm = V.likert_metrics_from_counts(V.rating_counts_from_facts(facts))
     first_ids = [config.ROLE_CLARITY.id, *[g.id for g in config.CONFIDENCE_GROUPS],
@@ -126,57 +138,57 @@ def metrics_summary(r: DataFrame, target: float = config.TARGET_SCORE,
                     .agg((F.count(F.lit(1)) > 0).alias("_present")))
     att = V.confidence_attainment(r).crossJoin(conf_present).filter(F.col("_present"))
     blocks.append(_rows(att, 5, [
-        _num(F.lit(config.LABEL_CONFIDENCE_TARGET), F.col("target")),
-        _num(F.lit(config.LABEL_CONFIDENCE_MEETING), F.col("pct_meeting")),
+        _num("confidence_target", F.lit(config.LABEL_CONFIDENCE_TARGET), F.col("target")),
+        _num("confidence_meeting", F.lit(config.LABEL_CONFIDENCE_MEETING), F.col("pct_meeting")),
     ]))
 
     gaps = D.knowledge_gaps(D.question_accuracy_from_facts(facts))
     blocks.append(_rows(gaps, 6, [
-        _num(label(config.LABEL_LOWEST_QUESTION, question=F.col("question")),
-             F.col("pct_correct"))], a=F.col("rank")))
+        _num("lowest_question", label(config.LABEL_LOWEST_QUESTION, question=F.col("question")),
+             F.col("pct_correct"))], a=F.col("rank"), subject=F.col("question")))
 
     diff = D.topic_difficulty_from_facts(facts)
     t = F.col("topic")
-    blocks.append(_rows(diff, 7, [_num(label(config.LABEL_DOMAIN_DIFFICULTY, topic=t),
+    blocks.append(_rows(diff, 7, [_num("topic_difficulty", label(config.LABEL_DOMAIN_DIFFICULTY, topic=t),
                                        F.col("pct_correct"))],
-                        a=F.lit(1), b=F.format_string("%06d", F.col("rank"))))
+                        a=F.lit(1), b=F.format_string("%06d", F.col("rank")), subject=t))
     ext = D.topic_extremes(diff)
     blocks.append(_rows(ext.filter(F.col("kind") == "hardest"), 7,
-                        [_num(label(config.LABEL_HARDEST_DOMAIN, topic=t), F.col("pct_correct"))],
-                        a=F.lit(2), b=F.format_string("%06d", F.col("position"))))
+                        [_num("hardest_topic", label(config.LABEL_HARDEST_DOMAIN, topic=t), F.col("pct_correct"))],
+                        a=F.lit(2), b=F.format_string("%06d", F.col("position")), subject=t))
     blocks.append(_rows(ext.filter(F.col("kind") == "easiest"), 7,
-                        [_num(label(config.LABEL_EASIEST_DOMAIN, topic=t), F.col("pct_correct"))],
-                        a=F.lit(3), b=F.format_string("%06d", F.col("position"))))
+                        [_num("easiest_topic", label(config.LABEL_EASIEST_DOMAIN, topic=t), F.col("pct_correct"))],
+                        a=F.lit(3), b=F.format_string("%06d", F.col("position")), subject=t))
 
     te = D.test_extremes(D.test_question_accuracy_from_facts(facts))
     sess, tp = F.col("session"), F.col("timepoint")
     blocks.append(_rows(te, 8, [
-        (label(config.LABEL_HARDEST_QUESTION, session=sess, timepoint=tp),
+        ("hardest_question", label(config.LABEL_HARDEST_QUESTION, session=sess, timepoint=tp),
          F.lit(None), F.col("hardest_text")),
-        (label(config.LABEL_EASIEST_QUESTION, session=sess, timepoint=tp),
+        ("easiest_question", label(config.LABEL_EASIEST_QUESTION, session=sess, timepoint=tp),
          F.lit(None), F.col("easiest_text")),
-    ], b=F.concat(sess, F.lit("\u0000"), tp)))
+    ], b=F.concat(sess, F.lit("\u0000"), tp), subject=F.concat_ws(" ", sess, tp)))
 
     rate = V.rating_improvement_rate(V.rating_pairs(r))
-    blocks.append(_rows(rate, 9, [_num(F.lit(config.LABEL_ROLE_IMPROVED),
+    blocks.append(_rows(rate, 9, [_num("role_clarity_improved", F.lit(config.LABEL_ROLE_IMPROVED),
                                        F.col("pct_improved"))]))
 
     change = (V.mean_construct_change(V.construct_change(r)).crossJoin(conf_present)
               .filter(F.col("_present")))
-    blocks.append(_rows(change, 10, [_num(F.lit(config.LABEL_CONFIDENCE_CHANGE),
+    blocks.append(_rows(change, 10, [_num("confidence_change", F.lit(config.LABEL_CONFIDENCE_CHANGE),
                                           F.col("mean_change"))]))
 
     if has_planned_change:
         planned = V.planned_change_rate(r)
-        blocks.append(_rows(planned, 11, [_num(F.lit(config.LABEL_PLANNED_CHANGE),
+        blocks.append(_rows(planned, 11, [_num("planned_change", F.lit(config.LABEL_PLANNED_CHANGE),
                                                F.col("pct_planned"))]))
 
     blocks.append(_likert_block(lm, 12, [config.NEW_LEARNING.id, config.RECOMMENDATION.id]))
 
     mastery = D.topic_mastery(r, threshold)
     blocks.append(_rows(mastery, 13, [
-        _num(label(config.LABEL_MASTERY, threshold=F.lit(_threshold_text(threshold)), topic=t),
-             F.col("pct_meeting"))], b=t))
+        _num("topic_mastery", label(config.LABEL_MASTERY, threshold=F.lit(_threshold_text(threshold)), topic=t),
+             F.col("pct_meeting"))], b=t, subject=t))
 
     table = blocks[0]
     for b in blocks[1:]:
@@ -184,11 +196,13 @@ def metrics_summary(r: DataFrame, target: float = config.TARGET_SCORE,
     # The KPI table is bounded (tens of rows), so this window runs on a tiny input.
     w = Window.partitionBy("block").orderBy("_a", "_b", "_c")
     return table.select("block", F.row_number().over(w).cast("int").alias("position"),
-                        "metric", "value", "value_text")
+                        "metric_id", "subject", "metric", "value", "value_text")
 
 
 def metrics_csv_rows(kpi: DataFrame) -> DataFrame:
     """Two-column (Metric, Value) view of the KPI table in block order."""
-    value = F.coalesce(F.col("value_text"), F.col("value").cast("string"))
+    # As a decimal, large values are not written with an exponent.
+    plain = F.regexp_replace(F.col("value").try_cast("decimal(38,2)").cast("string"), "0$", "")
+    value = F.coalesce("value_text", plain, F.col("value").cast("string"))
     return kpi.orderBy("block", "position").select(F.col("metric").alias("Metric"),
                                                     value.alias("Value"))

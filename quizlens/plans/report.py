@@ -73,8 +73,8 @@ def materialized_facts(r: DataFrame, out: str) -> DataFrame:
 
 
 def metrics_summary_report(r: DataFrame, out: str, attempts: DataFrame | None = None,
-                           facts: DataFrame | None = None) -> str:
-    kpi = M.metrics_summary(r, attempts=attempts, facts=facts)
+                           facts: DataFrame | None = None, has_planned_change: bool = True) -> str:
+    kpi = M.metrics_summary(r, attempts=attempts, facts=facts, has_planned_change=has_planned_change)
     return write_csv_report(M.metrics_csv_rows(kpi), f"{out}/metrics_summary", single_file=True)
 
 
@@ -129,8 +129,9 @@ def assessment_report(quiz: DataFrame, survey: DataFrame, out: str) -> DataFrame
     versions = {"question_list": question_list_file(r, out)}
     versions.update(timepoint_summary_reports(attempts, out))
     versions["wide_summary"] = wide_summary_report(attempts, out)
-    versions["metrics_summary"] = metrics_summary_report(r, out, attempts,
-                                                         materialized_facts(r, out))
+    versions["metrics_summary"] = metrics_summary_report(
+        r, out, attempts, materialized_facts(r, out),
+        has_planned_change="planned_change" in {*quiz.columns, *survey.columns})
     text = _supplied_text(quiz, survey)
     versions["participant_summary"] = participant_summary_report(r, out, text)
     if "feedback" in text:

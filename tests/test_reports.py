@@ -82,6 +82,22 @@ def test_kpi_blocks_equal_their_operators(spark, small_folder):
     csv = M.metrics_csv_rows(kpi).collect()
     assert csv[0].Metric == "Average knowledge score before training"
     assert kpi.filter(F.col("value").isNotNull() & F.col("value_text").isNotNull()).isEmpty()
+    assert tuple(kpi.columns) == M.KPI_COLUMNS
+    named = [(x.metric_id, x.subject) for x in rows.values()]
+    assert len(set(named)) == len(named)
+    assert {x.subject for x in rows.values() if x.metric == "Average confidence before training"} <= {
+        "confidence_1", "confidence_2", "confidence_3"}
+    without = M.metrics_summary(r, has_planned_change=False)
+    assert {x.block for x in kpi.collect()} - {x.block for x in without.select("block").distinct().collect()} == {11}
+
+
+def test_kpi_values_are_plain_decimals(spark):
+    kpi = spark.createDataFrame(
+        [(1, 1, 12345678.9, None), (1, 2, 72.0, None), (1, 3, 0.25, None), (1, 4, None, "a question"),
+         (1, 5, None, None), (1, 6, -10.5, None)],
+        "block int, position int, value double, value_text string").withColumn("metric", F.lit("m"))
+    assert [x.Value for x in M.metrics_csv_rows(kpi).collect()] == [
+        "12345678.9", "72.0", "0.25", "a question", None, "-10.5"]
 
 
 def test_report_fails_only_without_responses(spark, scratch):
