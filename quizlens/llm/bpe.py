@@ -163,7 +163,8 @@ def bpe(spark: SparkSession, vocabulary_file: str) -> tuple[Callable[[Column], C
     """Functions for encoding a text column to token ids and for decoding ids to text.
 
     The vocabulary file is shipped to the executors.  A null or empty text has no ids; null
-    or no ids give an empty text.  Added tokens typed in a text become their own ids.
+    or no ids give an empty text.  Null ids are skipped.  Added tokens typed in a text become
+    their own ids.
     """
     spark.sparkContext.addFile(vocabulary_file)
     name = vocabulary_file.rstrip("/").rsplit("/", 1)[-1]
@@ -173,7 +174,12 @@ def bpe(spark: SparkSession, vocabulary_file: str) -> tuple[Callable[[Column], C
         return _ids_of(texts, name)
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
+    def texts_of(ids: pa.Array) -> pa.Array:
         return _texts_of(ids, name)
 
+    def decode(ids: Column | str) -> Column:
+        # Spark runs a function nested directly in another one anew; the JVM step between
+        # them makes it decode the ids that are already there.
+        return texts_of(F.array_compact(ids))
+
     return encode, decode
