@@ -28,6 +28,9 @@ SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 CONTAINERS = set("article aside body div dl fieldset footer form header html main nav ol section table ul".split())
 
+#: Pages whose elements are scored at once.
+TOGETHER = 64
+
 #: Groups of element names, and of words in class, id and role attributes, that are features.
 TAGS = [{"nav", "menu"}, {"header"}, {"footer"}, {"aside"}, set("button fieldset form label option select textarea".split()), {"article", "main"},
         {"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"div", "section"}, {"ul", "ol", "li"}, {"table", "tr", "td", "th"}]
@@ -110,13 +113,13 @@ def features(page: Page) -> np.ndarray:
     """One row per block element: names, attribute words, place in the tree, and text below it."""
     n = len(page.tags)
     parents = page.parents
-    own, linked, marks, below = np.zeros(n), np.zeros(n), np.zeros(n), np.ones(n)
+    own, linked, marks, below = [0.0] * n, [0.0] * n, [0.0] * n, [1.0] * n
     for node, text in page.blocks():
         own[node] += len(text)
         marks[node] += sum(map(text.count, ".,;:!?"))
     for node, size in page.linked.items():
         linked[node] = size
-    total, depth, turn, children = own.copy(), np.zeros(n), np.zeros(n), np.zeros(n)
+    total, depth, turn, children = own.copy(), [0] * n, [0] * n, [0] * n
     for k in range(1, n):
         depth[k] = depth[parents[k]] + 1
         turn[k] = children[parents[k]]
@@ -124,6 +127,7 @@ def features(page: Page) -> np.ndarray:
     for k in range(n - 1, 0, -1):
         for values in (total, linked, marks, below):
             values[parents[k]] += values[k]
+    own, total, linked, marks, below, children = map(np.array, (own, total, linked, marks, below, children))
     up = np.maximum(parents, 0)
     named = np.array([[t in g for g in TAGS] + [bool(w & g) for g in WORDS] for t, w in zip(page.tags, page.words)], float)
     above = named[up]
@@ -216,37 +220,47 @@ def fit(spark: SparkSession, pages: int = 400, seed: int = 7) -> list[tuple]:
     return [read(tree._call_java("rootNode"), weight) for tree, weight in zip(model.trees, model.treeWeights)]
 
 
-def _scores(tree, rows: np.ndarray) -> np.ndarray:
+def _scores(tree, columns: np.ndarray) -> np.ndarray | float:
+    """What a tree adds to the score of each element, given one row per feature."""
     if not isinstance(tree, tuple):
-        return np.full(len(rows), tree)
+        return tree
     feature, limit, left, right = tree
-    low = rows[:, feature] <= limit
-    out = np.empty(len(rows))
-    out[low], out[~low] = _scores(left, rows[low]), _scores(right, rows[~low])
-    return out
+    return np.where(columns[feature] <= limit, _scores(left, columns), _scores(right, columns))
 
 
-def main_text(html: str, trees: list[tuple]) -> str:
-    """The article's blocks, one per line; empty if the page has none."""
-    page = Page(html)
-    # Twice the summed score is the log odds of an element holding part of the article.
-    rows = features(page)
-    gain = 2 * sum(_scores(tree, rows) for tree in trees)
+def _choice(page: Page, gain: list[float]) -> str:
+    """The blocks in the elements whose log odds add up to the most, none inside a rejected element."""
     for k in range(len(gain) - 1, 0, -1):
         gain[page.parents[k]] += max(gain[k], 0.0)
-    kept = gain > 0
-    kept[0] = True
+    kept = [True]
     for k in range(1, len(gain)):
-        kept[k] &= kept[page.parents[k]]
+        kept.append(gain[k] > 0 and kept[page.parents[k]])
     return "\n".join(text for node, text in page.blocks() if kept[node])
 
 
+def main_texts(htmls: list[str], trees: list[tuple]) -> list[str]:
+    """The article's blocks of each page, one per line; empty if the page has none.
+
+    The trees score the elements of all the pages at once.
+    """
+    pages = [Page(html) for html in htmls]
+    rows = [features(page) for page in pages]
+    if not rows:
+        return []
+    # Twice the summed score is the log odds of an element holding part of the article.
+    columns = np.ascontiguousarray(np.concatenate(rows).T)
+    gains = np.broadcast_to(2 * sum(_scores(tree, columns) for tree in trees), columns.shape[1])
+    ends = np.cumsum([len(r) for r in rows])[:-1]
+    return [_choice(page, gain.tolist()) for page, gain in zip(pages, np.split(gains, ends))]
+
+
 def extractor(spark: SparkSession, pages: int = 400):
     """A function that takes a column of HTML to its main text; null gives an empty text."""
     trees = fit(spark, pages)
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([main_text(html.as_py() or "", trees) for html in pages], pa.string())
+        return pa.array([text for start in range(0, len(pages), TOGETHER) for text in main_texts(
+            [html.as_py() or "" for html in pages[start:start + TOGETHER]], trees)], pa.string())
 
     return extract

@@ -46,14 +46,14 @@ def test_html_trees_on_unseen_pages(spark):
     for _ in range(150):
         page, main = html_text.example_page(rng)
         blocks = html_text.Page(page).blocks()
-        kept = html_text.main_text(page, trees).split("\n")
+        kept = html_text.main_texts([page], trees)[0].split("\n")
         right += sum((text in kept) == (k in main) for k, (_, text) in enumerate(blocks))
         count += len(blocks)
     assert right / count > 0.95
     page = ("<nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>one\n two<br>three<p>four</article>"
             "<div class='comments'><p>nice post</p></div><script>var a='<p>x</p>'</script><footer>end</footer>")
-    assert html_text.main_text(page, trees) == "A & B\none two three\nfour"
-    assert html_text.main_text("", trees) == html_text.main_text("<", trees)[:0] == ""
+    assert html_text.main_texts(["", page, "<"], trees)[:2] == ["", "A & B\none two three\nfour"]
+    assert html_text.main_texts([], trees) == []
 
 
 def test_text_counts():
