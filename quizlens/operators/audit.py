@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizlens.functions.expressions import parse_decimal
@@ -46,69 +46,23 @@ def response_quality_audit(quiz: DataFrame, survey: DataFrame) -> DataFrame:
                     "first_exported_at"))
 
 
-def _content_columns(u: DataFrame) -> list[str]:
-    return [c for c in u.columns if c not in _IGNORED]
-
-
 def duplicate_export_audit(quiz: DataFrame, survey: DataFrame) -> DataFrame:
     """Files whose multiset of rows equals another file's, ignoring name and export time.
 
-    1. Each row gets two 64-bit hashes of its content (plus a null mask, so
-       nulls in different columns do not collide); each file gets an
-       order-independent fingerprint: row count and sums of hash halves.
-    2. Files sharing a fingerprint are candidates, compared with the group's
-       least file name.
-    3. Candidates are verified exactly: each file's distinct rows with their
-       multiplicities are joined to the representative's, and a file is a
-       copy only if every distinct row matches and both have as many.
-    Only candidate files reach the verification join.
+    Each file gets a fingerprint that does not depend on the order of its rows: their number
+    and the sums of four 64-bit hashes of each row.  Hashes skip nulls, so a mask of the null
+    columns is hashed too.  Rows are read once and summed where they lie; only one row per
+    file is shuffled.
     """
     u = union_exports(quiz, survey)
-    cols = _content_columns(u)
-    mask = F.lit(0)
-    for i, c in enumerate(cols):
-        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
-    content = [F.col(c) for c in cols] + [mask]
-    h1 = F.xxhash64(*content)
-    h2 = F.xxhash64(F.lit("second"), *content)
-    mask32 = F.lit(0xFFFFFFFF)
-    hashed = u.select("source", "file_name", *cols, h1.alias("_h1"), h2.alias("_h2"))
-    fingerprints = (hashed.groupBy("source", "file_name")
-                    .agg(F.count(F.lit(1)).alias("rows"),
-                         F.sum(F.col("_h1").bitwiseAND(mask32)).alias("_a"),
-                         F.sum(F.shiftrightunsigned("_h1", 32)).alias("_b"),
-                         F.sum(F.col("_h2").bitwiseAND(mask32)).alias("_c"),
-                         F.sum(F.shiftrightunsigned("_h2", 32)).alias("_d")))
-    fp_keys = ["source", "rows", "_a", "_b", "_c", "_d"]
-    groups = (fingerprints.groupBy(*fp_keys)
-              .agg(F.min("file_name").alias("copy_of"), F.count(F.lit(1)).alias("_files"))
-              .filter(F.col("_files") > 1))
-    candidates = (fingerprints.join(groups, fp_keys)
-                  .filter(F.col("file_name") != F.col("copy_of"))
-                  .select("source", "file_name", "copy_of", "rows"))
-    reps = candidates.select("source", F.col("copy_of").alias("file_name")).distinct()
-    involved = candidates.select("source", "file_name").unionByName(reps).distinct()
-    distinct_rows = (hashed.join(involved, ["source", "file_name"], "left_semi")
-                     .groupBy("source", "file_name", "_h1", *cols)
-                     .agg(F.count(F.lit(1)).alias("_mult")))
-    mine = distinct_rows.join(candidates.select("source", "file_name", "copy_of"),
-                              ["source", "file_name"])
-    theirs = distinct_rows.select(
-        F.col("source").alias("_rsource"), F.col("file_name").alias("_rep"), F.col("_h1").alias("_rh"),
-        *[F.col(c).alias(f"_r_{c}") for c in cols], F.col("_mult").alias("_rmult"))
-    cond = [mine["source"] == theirs["_rsource"], mine["copy_of"] == theirs["_rep"],
-            mine["_h1"] == theirs["_rh"], mine["_mult"] == theirs["_rmult"]]
-    cond += [mine[c].eqNullSafe(theirs[f"_r_{c}"]) for c in cols]
-    matched = (mine.join(theirs, cond, "left")
-               .groupBy(mine["source"], mine["file_name"])
-               .agg(F.count(F.lit(1)).alias("_distinct"),
-                    F.count(theirs["_rep"]).alias("_matched")))
-    rep_distinct = (distinct_rows.groupBy("source", "file_name")
-                    .agg(F.count(F.lit(1)).alias("_rep_distinct"))
-                    .withColumnRenamed("file_name", "copy_of"))
-    verified = (candidates.join(matched, ["source", "file_name"])
-                .join(rep_distinct, ["source", "copy_of"])
-                .filter((F.col("_distinct") == F.col("_matched"))
-                        & (F.col("_distinct") == F.col("_rep_distinct"))))
-    return verified.select("source", "file_name", "copy_of",
-                           F.col("rows").cast("bigint").alias("rows"))
+    content = [F.col(c) for c in u.columns if c not in _IGNORED]
+    nulls = F.concat(*[c.isNull().cast("int").cast("string") for c in content])
+    hashes = {f"_h{k}": F.xxhash64(F.lit(k), *content, nulls) for k in range(4)}
+    # The halves are summed apart, as sums of whole 64-bit values would overflow.
+    sums = [F.sum(half).alias(f"{name}_{i}") for name in hashes
+            for i, half in enumerate((F.col(name).bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(name, 32)))]
+    files = (u.select("source", "file_name", *[h.alias(name) for name, h in hashes.items()])
+             .groupBy("source", "file_name").agg(F.count("*").alias("rows"), *sums))
+    alike = Window.partitionBy(*[c for c in files.columns if c != "file_name"])
+    return (files.withColumn("copy_of", F.min("file_name").over(alike)).where("file_name != copy_of")
+            .select("source", "file_name", "copy_of", "rows"))

@@ -29,8 +29,8 @@ def export_folder_ingest(files: DataFrame, out: str,
     (responses, status) read back from the published tables.
     """
     spark = files.sparkSession
-    discovered = W.discover_exports(files)
-    decoded = W.decode_exports(files, discovered, partitions)
+    W.discover_exports(files)  # fails early if there is no workbook
+    decoded = W.decode_exports(files, partitions)
     publish_table(decoded, f"{out}/decoded")
     decoded = read_published(spark, f"{out}/decoded")
     publish_table(W.workbook_status(decoded).filter(F.col("status") != "ok"), f"{out}/status")

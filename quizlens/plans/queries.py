@@ -1,9 +1,9 @@
 """Every query as a function of (spark, folder).
 
 ``folder`` holds the Parquet tables ``quiz_sheets``, ``survey_sheets`` and
-``export_files``.  Each function reads what it needs and returns a lazy
-DataFrame; nothing is collected.  Jobs that write files use a fresh folder
-inside the session's shared folder (``spark.checkpoint.dir``).
+``export_files``.  Each function reads what it needs and returns a DataFrame.
+Most are lazy; those that write files or run streams do so when called, in a
+fresh folder inside the session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from quizlens.operators import responses as R
 from quizlens.operators import scores as S
 from quizlens.operators import survey as V
 from quizlens.operators import text as T
+from quizlens.operators import training as N
 from quizlens.plans import ingest as IG
 from quizlens.plans import report as RP
 from quizlens.sinks.reports import CSV_READ_OPTIONS, read_csv_report, read_question_list
@@ -228,6 +229,26 @@ def test_topic_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return D.test_topic_accuracy(responses(spark, folder))
 
 
+# Training ----------------------------------------------------------------------
+
+def session_participation(spark: SparkSession, folder: str) -> DataFrame:
+    return N.session_participation(responses(spark, folder))
+
+
+def training_needs(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics that each group still falls short in; also writes the players to train again."""
+    out = new_run_folder(spark, "training_needs")
+    publish_table(N.topic_results(responses(spark, folder)), f"{out}/results")
+    results = read_published(spark, f"{out}/results")
+    publish_table(N.players_to_retrain(results), f"{out}/players_to_retrain")
+    return N.training_needs(results)
+
+
+def answer_option_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    r = responses(spark, folder)
+    return N.answer_option_analysis(r, S.attempt_summary(r))
+
+
 # Survey ------------------------------------------------------------------------
 
 def likert_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,7 +415,8 @@ def discover_exports(spark: SparkSession, folder: str) -> DataFrame:
 def _decoded(spark, folder):
     files = read_export_files(spark, folder)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return W.decode_exports(files, W.discover_exports(files), partitions)
+    W.discover_exports(files)  # fails early if there is no workbook
+    return W.decode_exports(files, partitions)
 
 
 def validate_workbooks(spark: SparkSession, folder: str) -> DataFrame:

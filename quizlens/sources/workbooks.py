@@ -24,41 +24,38 @@ def base_name(path_col: str = "path"):
     return F.regexp_extract(F.col(path_col), r"([^/]*)$", 1)
 
 
-def discover_exports(files: DataFrame, token: str = config.EXPORT_NAME_TOKEN,
-                     extensions=config.EXPORT_EXTENSIONS,
-                     lock_prefix: str = config.LOCK_FILE_PREFIX,
-                     require_any: bool = True) -> DataFrame:
-    """Export workbooks of a listing, by extension, name token and lock-file prefix.
+def name_exports(files: DataFrame, token: str = config.EXPORT_NAME_TOKEN,
+                 extensions=config.EXPORT_EXTENSIONS,
+                 lock_prefix: str = config.LOCK_FILE_PREFIX) -> DataFrame:
+    """The rows of a listing that are export workbooks, by extension, name token and lock-file prefix.
 
-    Fails when no file qualifies (an eager check of the name-only listing).
+    Adds ``file_name`` and ``extension``; all other columns stay.
     """
-    name = base_name()
-    ext = F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1))
-    found = (files.select("path", "length", "modification_time")
-             .withColumn("file_name", name)
-             .withColumn("extension", ext)
-             .filter(F.col("extension").isin(*extensions)
-                     & F.lower(F.col("file_name")).contains(token.lower())
-                     & ~F.col("file_name").startswith(lock_prefix))
-             .select("path", "file_name", "extension", "length", "modification_time"))
-    if require_any and found.isEmpty():
-        raise FileNotFoundError(
-            f"no export workbook found: names must end in one of {list(extensions)}, "
-            f"contain '{token}' and not start with '{lock_prefix}'")
+    name = F.col("file_name")
+    return (files.withColumn("file_name", base_name())
+            .withColumn("extension", F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1)))
+            .filter(F.col("extension").isin(*extensions) & F.lower(name).contains(token.lower())
+                    & ~name.startswith(lock_prefix)))
+
+
+def discover_exports(files: DataFrame, **naming) -> DataFrame:
+    """Names, sizes and times of the export workbooks in a listing; see :func:`name_exports`.
+
+    Fails when no file qualifies (an eager check that reads no file bytes).
+    """
+    found = name_exports(files, **naming).select("path", "file_name", "extension", "length", "modification_time")
+    if found.isEmpty():
+        raise FileNotFoundError("no export workbook found: check the names and extensions of the files")
     return found
 
 
-def decode_exports(files: DataFrame, discovered: DataFrame | None = None,
-                   partitions: int | None = None) -> DataFrame:
-    """Status and cell rows of every discovered file (see ``kernels.DECODED_SCHEMA``).
+def decode_exports(files: DataFrame, partitions: int | None = None, **naming) -> DataFrame:
+    """Status and cell rows of every export workbook (see ``kernels.DECODED_SCHEMA``).
 
     ``partitions`` spreads files over that many decode tasks (a shuffle of
     the file bytes); by default files decode where the listing put them.
     """
-    if discovered is None:
-        discovered = discover_exports(files)
-    contents = files.select("path", "content")
-    todo = discovered.select("path", "file_name", "extension").join(contents, "path")
+    todo = name_exports(files, **naming).select("path", "file_name", "extension", "content")
     if partitions:
         todo = todo.repartition(partitions, "path")
     schema = ", ".join(f"{f.name} {_spark_type(f.type)}" for f in DECODED_SCHEMA)

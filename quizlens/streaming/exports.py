@@ -38,10 +38,9 @@ def landing_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _process(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        discovered = W.discover_exports(batch, require_any=False)
         # Decoded once per batch and reused by the three outputs; a lost cached
         # block is recomputed from the batch's own input.
-        decoded = W.decode_exports(batch, discovered).persist()
+        decoded = W.decode_exports(batch).persist()
         try:
             write_batch_outputs({
                 "status": W.workbook_status(decoded).filter(F.col("status") != "ok"),

@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quizlens.operators import audit as A
 from quizlens.operators import difficulty as D
 from quizlens.operators import scores as S
+from quizlens.operators import training as N
+from tests.rows import quiz_table, survey_table
 
 
 @pytest.mark.parametrize("threshold", [29, 57])
@@ -34,3 +37,45 @@ def test_discrimination_by_hand(spark):
     assert got["q"].n == 4 and got["q"].pct_correct == 75.0
     assert got["q"].discrimination == pytest.approx(15.625 / (0.1875 ** 0.5 * 1718.75 ** 0.5))
     assert got["same"].discrimination is None
+
+
+def test_only_equal_files_are_duplicates(spark):
+    def export(name, answers):
+        return [{"file_name": name, "row_no": i, "player": "ann", "answer": a} for i, a in enumerate(answers)]
+
+    rows = (export("b.xlsx", ["x", None]) + export("a.xlsx", ["x", None]) + export("c.xlsx", ["x", None])
+            + export("one cell differs.xlsx", ["x", "y"]) + export("row repeated.xlsx", ["x", None])
+            + [{"file_name": "row repeated.xlsx", "row_no": 1, "player": "ann"}])
+    got = A.duplicate_export_audit(quiz_table(spark, rows), survey_table(spark, export("d.xlsx", ["x", None]))).collect()
+    assert sorted(map(tuple, got)) == [("quiz_sheets", f, "a.xlsx", 2) for f in ("b.xlsx", "c.xlsx")]
+
+
+def test_participation_by_hand(spark):
+    # ann takes both tests of both sessions, bob only the first pre test, eve only the second post test.
+    taken = [("ann", "01", "pre"), ("ann", "01", "post"), ("ann", "02", "pre"), ("ann", "02", "post"), ("ann", "02", "post"),
+             ("bob", "01", "pre"), ("eve", "02", "post"), (None, "01", "pre")]
+    r = spark.createDataFrame([(p, s, f"Training {s}", t) for p, s, t in taken],
+                              "player string, session string, session_name string, timepoint string")
+    got = sorted(map(tuple, N.session_participation(r).collect()))
+    assert got == [("01", "Training 01", 1, 1, 0, 50.0, 2, 1), ("02", "Training 02", 1, 0, 1, 100.0, 1, 0)]
+
+
+def test_exactly_at_the_threshold_needs_no_training(spark):
+    answers = [("ann", i < 4) for i in range(5)] + [("bob", i < 3) for i in range(5)]
+    r = spark.createDataFrame([(p, "dev", None, "new", "post", "t", c) for p, c in answers],
+                              "player string, role string, team string, experience string, timepoint string, topic string, is_correct boolean")
+    results = N.topic_results(r)
+    got = {x.attribute: tuple(x)[1:] for x in N.training_needs(results, threshold=80).collect()}
+    assert got == {a: (v, "t", 2, 70.0, 1, 50.0) for a, v in [("role", "dev"), ("team", None), ("experience", "new")]}
+    assert [tuple(x) for x in N.players_to_retrain(results, threshold=80).collect()] == [("bob", "t", 5, 60.0)]
+
+
+def test_answer_options_by_hand(spark):
+    rows = [("a", "pre", "q", "x", True), ("a", "post", "q", "x", True), ("b", "pre", "q", "y", False), (None, "pre", "q", "y", False)]
+    r = spark.createDataFrame([(p, "01", "Training 01", *rest) for p, *rest in rows],
+                              "player string, session string, session_name string, timepoint string, question string, answer string, is_correct boolean")
+    attempts = spark.createDataFrame([("a", "01", "Training 01", "pre", 90.0), ("a", "01", "Training 01", "post", 100.0), ("b", "01", "Training 01", "pre", 10.0)],
+                                     "player string, session string, session_name string, timepoint string, pct_correct double")
+    got = {x.answer: tuple(x)[2:] for x in N.answer_option_analysis(r, attempts).collect()}
+    assert got["x"] == (1, 1, pytest.approx(100 / 3), 100.0, 2, 95.0)
+    assert got["y"] == (2, 0, pytest.approx(200 / 3), 0.0, 0, 10.0)
