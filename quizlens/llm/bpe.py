@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 
 #: How byte-level tokenizers split text: contractions, letters, digits, other signs, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words whose ids a worker remembers before it starts afresh.
+#: No word goes on behind a space that something visible follows, so texts are first cut there, which is faster.
+CUT = re.compile(r" (?=\S)")
+#: Pieces whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
-#: Longer words find their next merge with a heap instead of a scan.
+#: Longer words find their next merge with a heap instead of a scan; longer pieces aren't remembered.
 SHORT = 200
 
 
@@ -57,7 +60,7 @@ class Vocabulary:
         self.split = regex.compile(SPLIT)
         special = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
         self.special = regex.compile(f"({special})") if special else None
-        self.known = KnownWords(self)
+        self.plain, self.spaced = KnownPieces(self, ""), KnownPieces(self, " ")
 
     def merged(self, word: bytes) -> list[int]:
         """Ids of the word's parts after all merges, lowest rank first, then leftmost.
@@ -105,13 +108,19 @@ class Vocabulary:
                 offer(a)
         return [part for part in parts if part is not None]
 
+    def word(self, word: str) -> bytes:
+        """Ids of a single word, remembered with or without the space before it."""
+        return self.spaced[word[1:]] if word[0] == " " else self.plain[word]
+
     def encode(self, text: str) -> bytes:
         ids: list[bytes] = []
-        for piece in self.special.split(text) if self.special else [text]:
-            if piece in self.added:
-                ids.append(array("i", [self.added[piece]]).tobytes())
+        for part in self.special.split(text) if self.special else [text]:
+            if part in self.added:
+                ids.append(array("i", [self.added[part]]).tobytes())
             else:
-                ids += map(self.known.__getitem__, self.split.findall(piece))
+                first, *others = CUT.split(part)
+                ids.append(self.plain[first])
+                ids += map(self.spaced.__getitem__, others)
         return b"".join(ids)
 
     def decode(self, ids: list[int]) -> str:
@@ -123,20 +132,25 @@ class Vocabulary:
         return parts.decode("utf-8", "replace")
 
 
-class KnownWords(dict[str, bytes]):
-    """Ids of the words met so far; a new word is merged when it is looked up."""
+class KnownPieces(dict[str, bytes]):
+    """Ids of the pieces met so far, all of them behind the same ``lead``; a new one is encoded when it is looked up."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, lead: str):
         super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, word: str) -> bytes:
-        signs = word.encode()
-        if len(signs) > SHORT:
-            return array("i", self.vocabulary.merged_long(signs)).tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[word] = array("i", self.vocabulary.merged(signs)).tobytes()
+        self.vocabulary, self.lead = vocabulary, lead
+
+    def __missing__(self, piece: str) -> bytes:
+        words = self.vocabulary.split.findall(self.lead + piece)
+        if len(words) == 1:
+            signs = words[0].encode()
+            merged = self.vocabulary.merged if len(signs) <= SHORT else self.vocabulary.merged_long
+            ids = array("i", merged(signs)).tobytes()
+        else:
+            ids = b"".join(map(self.vocabulary.word, words))
+        if len(piece) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
         return ids
 
 

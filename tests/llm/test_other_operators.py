@@ -120,3 +120,13 @@ def test_near_copies_match_all_pairs(spark):
     left = [r.doc_id for r in without_near_copies(again).collect()]
     assert sorted(i for i in left if i is not None) == sorted({c for _, c in got.values()}) and left.count(None) == 1
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_bpe_matches_the_library_on_odd_white_space(vocabulary_file):
+    own, library = Vocabulary(vocabulary_file), Tokenizer.from_file(vocabulary_file)
+    library.no_truncation()
+    library.no_padding()
+    rng = random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choice("    \n\t\r\x1c\x85 　'stre.1é漢😀") for _ in range(rng.randint(0, 14)))
+        assert array("i", own.encode(text)).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
