@@ -24,7 +24,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out passages of several lines that a document with a smaller id also has."""
+    """Take out passages of whole lines that a document with a smaller id also has."""
     left = remove_repeated_passages(docs)
     return left.select([F.col("text") if c == "text" else F.char_length("text").cast(kind).alias(c) if c == "n_chars"
                         else F.col("doc")[c].alias(c) for c, kind in docs.dtypes])

@@ -76,7 +76,7 @@ def token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None
 
 
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without passages of several lines that an earlier document has."""
+    """Every document's text without passages of whole lines that an earlier document has."""
     return remove_repeated_passages(_table(spark, folder, "documents")).select("doc.doc_id", "n_removed", "text")
 
 

@@ -1,5 +1,6 @@
 """Operators that run on Spark functions alone, against plain Python on small invented rows."""
 
+import random
 import re
 import tempfile
 
@@ -109,3 +110,39 @@ def test_shared_passages_stay_once(spark):
     assert got[4].text == own[4] and got[5].text == got[6].text == ""
     assert remove_repeated_passages(docs).count() == len(rows)
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def without_shared_runs(texts):
+    """Compare every run of lines of each text with those of all texts before it."""
+    seen, left = set(), {}
+    for i, text in sorted(texts.items()):
+        lines = text.split("\n")
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)
+                if (len("\n".join(lines[a:b])) >= 100 if b - a > 1 else len(lines[a].split()) > 50)]
+        gone = {k for a, b in runs if tuple(lines[a:b]) in seen for k in range(a, b)}
+        seen |= {tuple(lines[a:b]) for a, b in runs}
+        left[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    return left
+
+
+def test_short_passages_between_different_lines(spark):
+    texts = {}
+    for n in range(1, 6):
+        passage = "\n".join(prose(1000 + 10 * n + k, 60 // n + 1) for k in range(n))
+        for copy in range(3):
+            texts[10 * n + copy] = f"{prose(100 * n + copy, 20)}\n{passage}\n{prose(100 * n + copy + 50, 20)}"
+    got = {r.doc.doc_id: (r.text, r.n_removed) for r in remove_repeated_passages(
+        spark.createDataFrame([(i, t, "s") for i, t in texts.items()], DOCS)).collect()}
+    for i, text in texts.items():
+        first, *_, last = text.split("\n")
+        assert got[i] == ((text, 0) if i % 10 == 0 else (f"{first}\n{last}", i // 10))
+
+
+def test_shared_passages_match_all_runs(spark):
+    rng = random.Random(5)
+    lines = ["", "", "é", "a b", *(prose(k, rng.choice([1, 2, 4, 9, 15, 50, 51])) for k in range(12))]
+    texts = {i: "\n".join(rng.choice(lines) for _ in range(rng.randint(1, 14))) for i in range(150)}
+    texts |= {200: "\n" * 120, 201: "x" + "\n" * 99, 202: "x" + "\n" * 98, 203: "y\n" + "\n" * 99}
+    docs = spark.createDataFrame([(i, t, "s") for i, t in texts.items()], DOCS)
+    got = {r.doc.doc_id: (r.text, r.n_removed) for r in remove_repeated_passages(docs).collect()}
+    assert got == without_shared_runs(texts)
