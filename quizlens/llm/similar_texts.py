@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quizlens.llm.common import SHINGLE_WORDS, shingle_hashes, stored, whole
+from quizlens.llm.common import SHINGLE_WORDS, let, shingle_hashes, stored, whole
 from quizlens.llm.components import components
 
 #: Two documents link when the shared part of their united shingles is at least this, in percent.
@@ -39,6 +39,11 @@ def shingle_set(text: Column, width: int = SHINGLE_WORDS) -> Column:
     return F.sort_array(F.array_distinct(shingle_hashes(F.translate(whole(text), _UPPER, _LOWER), width)))
 
 
+def _set_key(tokens: Column) -> Column:
+    """Hash that a shingle set is known by."""
+    return F.xxhash64(tokens, F.size(tokens))
+
+
 def _prefix(n: Column, shared: Column) -> Column:
     """How many first tokens of ``n`` hold at least ``shared`` tokens of any linked set."""
     return F.least(n, n - F.ceil(n * LEAST_SHARED / 100.0).cast("int") + shared)
@@ -195,8 +200,13 @@ def similar_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column
     or wordless text has no shingles and no links; a null id is ignored when the smallest is
     sought.  Other columns are ignored.  Sets are known by 64-bit hashes.
     """
+    return _keyed_components(docs, id_column, text_column).drop("key")
+
+
+def _keyed_components(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The rows of ``similar_documents`` with the ``key`` of each one's shingle set."""
     tokens = shingle_set(F.col(text_column))
-    key = F.xxhash64("tokens", F.size("tokens"))
+    key = _set_key(F.col("tokens"))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     n = F.size("tokens")
     sketches = stored(rows.select("id", tokens.alias("tokens")).select(
@@ -220,27 +230,31 @@ def similar_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column
     smallest = stored(named.groupBy("label").agg(F.min("least").alias("component_id")), "component-ids")
     found = stored(named.join(smallest, "label").select("key", "component_id"), "text-components")
     return (sketches.join(found, "key", "left")
-            .select("id", F.col("n").cast("long").alias("n_shingles"),
+            .select("id", "key", F.col("n").cast("long").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 
 
 def without_near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with one left of each component, the one with the smallest id; columns unchanged.
 
-    A row delivered twice stays once.  Rows without an id, or that share one, are only left
-    out when another row with that id has the same text.  Only the ids to leave out are
-    joined, so most texts stay where they are.
+    A row delivered twice stays once.  Rows that share an id count as documents of their own:
+    each is left out if its text is a near copy of one with a smaller id, or equals another
+    with the same id.  Rows without an id are only left out when another one without has the
+    same text.  Only the ids to leave out are joined, so most texts stay where they are.
     """
-    found = stored(similar_documents(docs, id_column=id_column, text_column=text_column), "near-copies")
-    surplus = found.where("id != component_id").select("id")
+    found = stored(_keyed_components(docs, id_column, text_column), "near-copies")
+    surplus = found.where("id != component_id").select("id", "key")
     repeated = found.groupBy("id").agg(F.count("*").alias("n")).where("n > 1 OR id IS NULL").select("id")
     apart = stored(surplus.select("id", F.lit(False).alias("again"))
                    .union(repeated.select("id", F.lit(True).alias("again")))
-                   .groupBy("id").agg(F.bool_and("again").alias("again")), "ids-apart")
+                   .groupBy("id").agg(F.bool_or("again").alias("again")), "ids-apart")
     if apart.count() <= BROADCAST_ROWS:
         apart = F.broadcast(apart)
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("own_id"), F.col(text_column).alias("text"))
     single = rows.join(apart, F.col("own_id").eqNullSafe(F.col("id")), "left_anti").select("doc")
+    copies = surplus.join(apart.where("again"), "id", "left_semi")
     several = (rows.join(apart.where("again"), F.col("own_id").eqNullSafe(F.col("id")), "left_semi")
+               .withColumn("own_key", let(shingle_set(F.col("text")), _set_key))
+               .join(copies, (F.col("own_id") == F.col("id")) & (F.col("own_key") == F.col("key")), "left_anti")
                .dropDuplicates(["own_id", "text"]).select("doc"))
     return single.union(several).select("doc.*")

@@ -122,6 +122,14 @@ def test_near_copies_match_all_pairs(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    base, other = [" ".join(f"{sign}{i}" for i in range(80)) for sign in "ab"]
+    rows = [(1, base), (5, base + " end"), (5, other), (5, other), (6, other + " end"), (7, "alone"), (7, None), (7, base), (None, base)]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], DOCS)
+    left = [(r.doc_id, r.text) for r in without_near_copies(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, base), (5, other), (7, "alone"), (7, None), (None, base)], key=str)
+
+
 def test_bpe_matches_the_library_on_odd_white_space(vocabulary_file):
     own, library = Vocabulary(vocabulary_file), Tokenizer.from_file(vocabulary_file)
     library.no_truncation()
