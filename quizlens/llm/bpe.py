@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: No word goes on behind a space that something visible follows, so texts are first cut there, which is faster.
 CUT = re.compile(r" (?=\S)")
-#: Pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Bytes that a worker spends on remembered pieces, about; then it starts afresh.
+REMEMBERED = 24 << 20
+#: Bytes that Python needs for a remembered piece besides its signs and ids, about.
+ENTRY = 200
 #: Longer words find their next merge with a heap instead of a scan; longer pieces aren't remembered.
 SHORT = 200
 
@@ -137,7 +140,7 @@ class KnownPieces(dict[str, bytes]):
 
     def __init__(self, vocabulary: Vocabulary, lead: str):
         super().__init__()
-        self.vocabulary, self.lead = vocabulary, lead
+        self.vocabulary, self.lead, self.used = vocabulary, lead, 0
 
     def __missing__(self, piece: str) -> bytes:
         words = self.vocabulary.split.findall(self.lead + piece)
@@ -148,8 +151,10 @@ class KnownPieces(dict[str, bytes]):
         else:
             ids = b"".join(map(self.vocabulary.word, words))
         if len(piece) <= SHORT:
-            if len(self) >= REMEMBERED:
+            self.used += ENTRY + len(piece) + len(ids)
+            if self.used > REMEMBERED // 2:
                 self.clear()
+                self.used = 0
             self[piece] = ids
         return ids
 
@@ -159,41 +164,58 @@ def _vocabulary(name: str) -> Vocabulary:
     return Vocabulary(SparkFiles.get(name))
 
 
-def _ids_of(texts: pa.Array, name: str) -> pa.Array:
-    encode = _vocabulary(name).encode
-    rows = [encode(text or "") for text in texts.to_pylist()]
-    ends = np.cumsum([0, *map(len, rows)]) // 4
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+def _ids_of(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """Ids of each text.  Only one text at a time is held as a Python object."""
+    ids, ends = bytearray(), [0]
+    for text in texts:
+        ids += vocabulary.encode(text.as_py() or "")
+        ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
 
-def _texts_of(rows: pa.Array, name: str) -> pa.Array:
-    decode = _vocabulary(name).decode
+def _texts_of(rows: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     ids, sizes = rows.flatten().to_numpy(zero_copy_only=False), pc.fill_null(pc.list_value_length(rows), 0)
     ends = np.cumsum([0, *sizes.to_pylist()])
-    return pa.array([decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+    return pa.array((vocabulary.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])), pa.string())
 
 
-def bpe(spark: SparkSession, vocabulary_file: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
+class Bpe(NamedTuple):
+    """Column functions of one vocabulary."""
+
+    #: From a text to its token ids.
+    encode: Callable[[Column], Column]
+    #: From token ids to their text.
+    decode: Callable[[Column | str], Column]
+    #: From a text to ``ids`` and the ``text`` that these decode to, in one step.
+    round_trip: Callable[[Column], Column]
+
+
+def bpe(spark: SparkSession, vocabulary_file: str) -> Bpe:
     """Functions for encoding a text column to token ids and for decoding ids to text.
 
     The vocabulary file is shipped to the executors.  A null or empty text has no ids; null
     or no ids give an empty text.  Null ids are skipped.  Added tokens typed in a text become
-    their own ids.
+    their own ids.  An empty table gives an empty one.
     """
     spark.sparkContext.addFile(vocabulary_file)
     name = vocabulary_file.rstrip("/").rsplit("/", 1)[-1]
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _ids_of(texts, name)
+        return _ids_of(texts, _vocabulary(name))
 
     @F.arrow_udf("string")
     def texts_of(ids: pa.Array) -> pa.Array:
-        return _texts_of(ids, name)
+        return _texts_of(ids, _vocabulary(name))
+
+    @F.arrow_udf("ids array<int>, text string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = _ids_of(texts, _vocabulary(name))
+        return pa.StructArray.from_arrays([ids, _texts_of(ids, _vocabulary(name))], ["ids", "text"])
 
     def decode(ids: Column | str) -> Column:
         # Spark runs a function nested directly in another one anew; the JVM step between
         # them makes it decode the ids that are already there.
         return texts_of(F.array_compact(ids))
 
-    return encode, decode
+    return Bpe(encode, decode, round_trip)

@@ -68,11 +68,11 @@ def token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None
 
     The vocabulary defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    encode, decode = bpe(spark, vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens = _table(spark, folder, "documents").select("doc_id", encode(whole(F.col("text"))).alias("ids"))
-    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                         _digest(F.array_join("ids", ",")).alias("ids_sha256"),
-                         _digest(decode("ids")).alias("decoded_sha256"))
+    coder = bpe(spark, vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = _table(spark, folder, "documents").select("doc_id", coder.round_trip(F.col("text")).alias("done"))
+    return tokens.select("doc_id", F.size("done.ids").cast("long").alias("n_tokens"),
+                         _digest(F.array_join("done.ids", ",")).alias("ids_sha256"),
+                         _digest(F.col("done.text")).alias("decoded_sha256"))
 
 
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:

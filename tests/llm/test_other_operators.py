@@ -35,9 +35,20 @@ def test_bpe_matches_the_library(vocabulary_file):
 
 
 def test_bpe_columns(spark, vocabulary_file):
-    encode, decode = bpe(spark, vocabulary_file)
+    encode, decode, round_trip = bpe(spark, vocabulary_file)
     rows = spark.createDataFrame([("two words",), ("",), (None,)], "text string").select("text", encode("text").alias("ids"))
     assert [r.back for r in rows.select(decode("ids").alias("back")).collect()] == ["two words", "", ""]
+    both = [(r.ids, r.done) for r in rows.select("ids", round_trip("text").alias("done")).collect()]
+    assert [(done.ids, done.text) for _, done in both] == [(ids, text) for (ids, _), text in zip(both, ["two words", "", ""])]
+    assert rows.limit(0).select(round_trip("text")).count() == 0
+
+
+def test_bpe_forgets_pieces_beyond_its_memory(vocabulary_file, monkeypatch):
+    monkeypatch.setattr("quizlens.llm.bpe.REMEMBERED", 4000)
+    own, library = Vocabulary(vocabulary_file), Tokenizer.from_file(vocabulary_file)
+    text = " ".join(f"word{k % 60} {k}" for k in range(600))
+    assert array("i", own.encode(text)).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(own.spaced) < 12 and own.spaced.used <= 2000
 
 
 def test_html_trees_on_unseen_pages(spark):
