@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from quizlens.llm.bpe import bpe
 from quizlens.llm.chats import format_chats
 from quizlens.llm.common import whole
+from quizlens.llm.filter_audit import audit_filters, mark_documents
 from quizlens.llm.html_text import extractor
 from quizlens.llm.language import identify_languages
+from quizlens.llm.licences import scan_licences
 from quizlens.llm.line_dedup import remove_repeated_passages
 from quizlens.llm.mixing import plan_mix
 from quizlens.llm.quality import judge_quality
@@ -111,3 +113,23 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document's shingle set and the component of near copies it belongs to."""
     return similar_documents(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order of the filters."""
+    return audit_filters(mark_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document states, and how freely they let its text be used."""
+    basic = F.filter("notices", lambda n: n["basic"])
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    places = F.transform(basic, lambda n: n["word"])
+    return scan_licences(_table(spark, folder, "documents")).select(
+        "doc.doc_id", "n_words", F.size(basic).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        listed(F.transform(basic, lambda n: n["label"])).alias("base_labels"),
+        listed(F.concat(F.col("notices.label"), F.flatten("expressions.labels"))).alias("labels"), "score")
