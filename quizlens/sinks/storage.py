@@ -133,3 +133,11 @@ def committed_folders(spark: SparkSession, pattern: str,
     """Folders matching ``pattern`` that hold the commit marker, sorted by name."""
     found = list_names(spark, f"{pattern.rstrip('/')}/{marker}")
     return sorted(m.rsplit("/", 1)[0] for m in found)
+
+
+def write_and_read(df: DataFrame, base: str) -> DataFrame:
+    """Publish ``df`` at ``base`` and read back that very version, column types kept.
+
+    Later steps start from the files, and Spark knows the table's real size when it plans a join.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(publish_table(df, base))
