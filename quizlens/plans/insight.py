@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlens.operators import calibration as C
+from quizlens.operators import copying as CP
 from quizlens.operators import forecast as FC
+from quizlens.operators import guessing as G
 from quizlens.operators import harmonize as H
 from quizlens.operators import responses as R
 from quizlens.operators import scores as S
 from quizlens.operators import star as ST
+from quizlens.operators import history, learning, release, reliability
 from quizlens.operators.intervals import gain_intervals as intervals
 from quizlens.sinks.storage import new_run_folder, new_version_path, shared_folder, write_and_read
 from quizlens.sources.tables import read_response_tables
@@ -83,3 +86,47 @@ def gain_intervals(spark: SparkSession, folder: str) -> DataFrame:
     wide = write_and_read(S.wide_summary(S.attempt_summary(_responses(spark, folder))), f"{out}/wide")
     gains = S.session_score_kpis(wide).select("session", "session_name", "gain")
     return gains.join(intervals(wide), "session").select("session", "session_name", "gain", "low", "high")
+
+
+def question_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question, how many participants learned it, lost it, always or never knew it."""
+    h = harmonized(spark, folder, new_run_folder(spark, "question_transitions"), ("session", "timepoint", "is_correct"))
+    return learning.question_transitions(h)
+
+
+def construct_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Cronbach's alpha of every survey construct before and after training."""
+    out = new_run_folder(spark, "construct_reliability")
+    h = harmonized(spark, folder, out, ("session", "timepoint", "likert_score"))
+    return reliability.construct_reliability(h, write_and_read(reliability.construct_items(h), f"{out}/items"))
+
+
+def rapid_guessing(spark: SparkSession, folder: str) -> DataFrame:
+    """Fast and slow answers per question; also writes each answer's probability of being a fast one."""
+    out = new_run_folder(spark, "rapid_guessing")
+    answers = G.timed_answers(harmonized(spark, folder, out, ("is_correct", "answer_time_sec")))
+    fitted = write_and_read(G.rapid_guessing(G.time_counts(answers)), f"{out}/questions")
+    write_and_read(G.fast_chances(answers, fitted), f"{out}/answers")
+    return fitted
+
+
+def shared_wrong_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of participants in one sitting who share more wrong answers than chance explains."""
+    out = new_run_folder(spark, "shared_wrong_answers")
+    h = harmonized(spark, folder, out, ("is_correct", "answer"))
+    return CP.shared_wrong_answers(write_and_read(CP.wrong_answers(h), f"{out}/wrong_answers"))
+
+
+def shareable_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Results without names, written so that every mix of session, role, team and experience covers five people."""
+    out = new_run_folder(spark, "shareable_results")
+    h = harmonized(spark, folder, f"{out}/work", ("exported_at", "session", "session_name", "timepoint", "role", "team", "experience",
+                                                  "total_points", "is_correct", "answer_time_sec"))
+    wide = write_and_read(S.wide_summary(S.attempt_summary(h)), f"{out}/work/wide")
+    details = write_and_read(ST.latest_details(h), f"{out}/work/details")
+    return write_and_read(release.shareable_results(wide, details), f"{shared_folder(spark)}/shareable_results/table")
+
+
+def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The score KPIs as they stood at the end of each month."""
+    return history.kpi_history(_responses(spark, folder))
