@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 #: Elements inside a line of text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in the head; any other one, or text, ends it.
+IN_HEAD = set("base link meta noscript script style template title".split())
+#: Name given to a run of text that stands in the body itself.
+BARE = "text"
 #: Elements whose text is never shown as text.
 HIDDEN = set("head iframe noscript object script style svg template title".split())
 #: An element that opens ends an open one of its kind, unless a container stands between.
@@ -54,6 +58,7 @@ class Page(HTMLParser):
         self.hidden = self.links = 0
         self.linked: dict[int, int] = {}
         self.runs: list[tuple[int, list[str], int]] = []
+        self.ended = False  # by an element without content that ends a block
         self.feed(html)
         self.close()
 
@@ -63,11 +68,29 @@ class Page(HTMLParser):
             self.links -= tag == "a"
         del self.open[k:]
 
+    def _end_head(self, whatever_is_open: bool) -> None:
+        """End a head that has no end tag; an element still open in it keeps it open, unless the body begins."""
+        for k, (tag, _) in enumerate(self.open):
+            if tag == "head" and (whatever_is_open or k == len(self.open) - 1):
+                self._end(k)
+                return
+
+    def _add(self, tag: str, words: set[str]) -> int:
+        """A new block element in the one that is open; returns its number."""
+        self.parents.append(self.open[-1][1])
+        self.tags.append(tag)
+        self.words.append(words)
+        return len(self.tags) - 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and tag not in ("html", "head"):
+            self._end_head(tag == "body")
         if tag in ("html", "body"):  # the root stands for both, as either may be left out
             return
         if tag in VOID:
-            self.handle_data(" ")
+            if tag == "br":
+                self.handle_data(" ")
+            self.ended |= tag == "hr"
             return
         ended = SELF_ENDING.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
         for k in range(len(self.open) - 1, 0, -1):
@@ -78,11 +101,8 @@ class Page(HTMLParser):
                 break
         node = self.open[-1][1]
         if tag not in INLINE:
-            self.tags.append(tag)
-            self.parents.append(node)
-            self.words.append(set(re.findall("[a-z]+", " ".join(
+            node = self._add(tag, set(re.findall("[a-z]+", " ".join(
                 re.sub("([a-z])([A-Z])", r"\1 \2", v) for k, v in attrs if v and k in ("class", "id", "role")).lower())))
-            node = len(self.tags) - 1
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
         self.open.append((tag, node))
@@ -96,10 +116,17 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head(False)
         if not self.hidden:
             node = self.open[-1][1]
-            if not self.runs or self.runs[-1][0] != node or self.runs[-1][2] != len(self.tags):
+            last, _, known = self.runs[-1] if self.runs else (-1, [], 0)
+            goes_on = known == len(self.tags) and not self.ended
+            if node == 0:  # text in the body itself is judged like an element
+                node = last if goes_on and self.tags[last] == BARE else self._add(BARE, set()) if data.strip() else 0
+            if not goes_on or last != node:
                 self.runs.append((node, [], len(self.tags)))
+                self.ended = False
             self.runs[-1][1].append(data)
             if self.links:
                 self.linked[node] = self.linked.get(node, 0) + len(data.strip())
@@ -166,7 +193,14 @@ def example_page(rng: random.Random) -> tuple[str, set[int]]:
         inner = "".join(block("p", prose(2, 60), False) for _ in range(rng.randint(1, 6 if kind == 6 else 3)))
         return f"<{tag}{name}>{inner}</{tag}>"
 
+    def bare(low: int, high: int, main: bool) -> str:
+        blocks.append(main)
+        return prose(low, high)
+
     def article() -> str:
+        if rng.random() < 0.1:  # in the body itself, as text or as paragraphs
+            return ("<hr>".join(bare(40, 150, True) for _ in range(rng.randint(1, 4))) if rng.random() < 0.4 else
+                    "".join(block("p", prose(20, 150), True) for _ in range(rng.randint(2, 8))))
         kind = rng.choice(["article", "article", "main", "div", "section"])
         name = f' class="{rng.choice(sorted(WORDS[8]))}"' if kind in ("div", "section") or rng.random() < 0.3 else ""
         parts = [block("h1", prose(1, 12), True)] if rng.random() < 0.8 else []
@@ -184,7 +218,9 @@ def example_page(rng: random.Random) -> tuple[str, set[int]]:
 
     before = "".join(furniture(rng.choice([0, 0, 1, 4, 5, 7])) for _ in range(rng.randint(0, 3)))
     wrapped = rng.random() < 0.3
-    body = before + ("<div>" if wrapped else "") + article() + "".join(furniture(rng.choice([3, 4, 6])) for _ in range(rng.randint(0, 2)))
+    if rng.random() < 0.15:
+        before += bare(2, 25, False)
+    body = before + ("<div>" if wrapped else "<hr>") + article() + "".join(furniture(rng.choice([3, 4, 6])) for _ in range(rng.randint(0, 2)))
     body += ("</div>" if wrapped else "") + "".join(furniture(rng.choice([2, 2, 3, 5])) for _ in range(rng.randint(0, 2)))
     return f"<html><body>{body}</body></html>", {k for k, main in enumerate(blocks) if main}
 

@@ -46,7 +46,9 @@ RULES = (
 )
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
-LEDGER = f"blob string, rules array<string>, spans {SPANS}"
+#: In the ledger each span names the rule version that found it.
+KEYED_SPANS = "array<struct<rule:string,start:bigint,end:bigint>>"
+LEDGER = f"blob string, rules array<string>, spans {KEYED_SPANS}"
 _MARK, _BLOCK = "\x01", 64
 
 
@@ -65,7 +67,7 @@ def _offsets(lengths: Column) -> Column:
 
 
 def spans(text: Column, rule: Rule) -> Column:
-    """Where a rule matches: kind, start and end in code points, end exclusive.
+    """Where a rule matches: the rule's key, start and end in code points, end exclusive.
 
     Marks are set around both groups of each match and the text is cut at them, so every
     third piece is a secret and the lengths of the pieces give its place.
@@ -77,9 +79,9 @@ def spans(text: Column, rule: Rule) -> Column:
             leads = F.sequence(F.lit(1), F.size(lengths) - 2, F.lit(3))
             kept = F.filter(leads, lambda i: F.get(lengths, i + 1) >= rule.least)
             return F.transform(kept, lambda i: F.struct(
-                F.lit(rule.kind).alias("kind"), F.get(starts, i).alias("start"), F.get(starts, i + 2).alias("end")))
+                F.lit(rule.key).alias("rule"), F.get(starts, i).alias("start"), F.get(starts, i + 2).alias("end")))
 
-        return F.when(F.size(lengths) > 1, let(_offsets(lengths), cut)).otherwise(F.array().cast(SPANS))
+        return F.when(F.size(lengths) > 1, let(_offsets(lengths), cut)).otherwise(F.array().cast(KEYED_SPANS))
 
     return let(F.transform(F.split(marked, _MARK), lambda p: F.char_length(p).cast("long")), found)
 
@@ -97,6 +99,7 @@ def scan_versions(versions: DataFrame, ledger: str, *, path_column: str = "path"
 
     Returns ``path``, ``blob`` (SHA-256 of the text) and ``spans`` (kind, start, end) by
     start, then by the order of ``rules``, for each row of ``versions``; rows may repeat.
+    What only earlier versions of a rule found is left out.  An empty table gives an empty one.
     A null text counts as empty, a null path is kept, and other columns are ignored.  The
     ledger only grows: a run that fails before its append leaves it as it was, and one that
     runs beside another may scan a text twice, which changes no result.
@@ -113,7 +116,7 @@ def scan_versions(versions: DataFrame, ledger: str, *, path_column: str = "path"
                 F.array(*map(F.lit, keys)), F.coalesce("done", F.array().cast("array<string>"))).alias("rules"))
             .where(F.size("rules") > 0))
     clean = F.translate("text", _MARK, "\x02")
-    parts = [F.when(F.array_contains("rules", r.key), spans(F.col("clean"), r)).otherwise(F.array().cast(SPANS))
+    parts = [F.when(F.array_contains("rules", r.key), spans(F.col("clean"), r)).otherwise(F.array().cast(KEYED_SPANS))
              for r in rules]
     (texts.select("path", clean.alias("clean"), blob.alias("blob"))
      .join(todo.withColumnRenamed("blob", "own_blob"),
@@ -121,14 +124,14 @@ def scan_versions(versions: DataFrame, ledger: str, *, path_column: str = "path"
      .select("blob", "rules", F.concat(*parts).alias("spans"))
      .write.mode("append").parquet(ledger))
 
-    order = F.array(*[F.lit(r.kind) for r in rules])
+    order, kinds = F.array(*map(F.lit, keys)), F.array(*[F.lit(r.kind) for r in rules])
     sortable = F.transform("spans", lambda s: F.struct(
-        s["start"].alias("start"), F.array_position(order, s["kind"]).alias("turn"), s["end"].alias("end")))
+        s["start"].alias("start"), F.array_position(order, s["rule"]).alias("turn"), s["end"].alias("end")))
     found = (_seen(spark, ledger).where(F.size("spans") > 0).where(F.arrays_overlap("rules", F.array(*map(F.lit, keys))))
              .select("blob", F.explode(F.arrays_zip(sortable.alias("span"))).alias("s"))
              .select("blob", "s.span").where("span.turn > 0")
              .groupBy("blob").agg(F.array_sort(F.collect_set("span")).alias("spans")))
     named = F.transform("spans", lambda s: F.struct(
-        F.get(order, (s["turn"] - 1).cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+        F.get(kinds, (s["turn"] - 1).cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return (paths.join(stored(found, "secret-findings"), "blob", "left")
             .select("path", "blob", F.coalesce(named, F.array().cast(SPANS)).alias("spans")))

@@ -15,6 +15,10 @@ from quizlens.llm.secrets import LEDGER, RULES, Rule, scan_versions
 DOCS = "doc_id long, text string, source string"
 
 
+#: Runs that are just long enough for a secret, or just too short; made up for the test.
+LONG = "0A" + "0a" * 16 + "AKIA" + "C" * 11 + " AKIA" + "D" * 12 + "f" * 31 + " " + "9" * 33
+
+
 def prose(seed, n):
     return " ".join(f"w{seed * 7919 % 97}x{(i * i + seed) % 1009}" for i in range(n))
 
@@ -70,24 +74,30 @@ def test_chats_keep_longest_snapshots(spark):
 def test_secrets_scan_each_content_once(spark):
     # Invented credentials.
     texts = ["é token = 'abcdefgh1' x PASSWORD:short password=token: abcdefghij", "AKIA" + "B" * 12 + " AKIAX " + "0a" * 20, None, "", "a\x01 secret=12345678"]
-    versions = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:2])], "path long, text string").withColumn("blob", F.lit(1))
+    versions = spark.createDataFrame([(i, t) for i, t in enumerate(texts + [LONG] + texts[:2])], "path long, text string").withColumn("blob", F.lit(1))
     ledger = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
-    pattern = re.compile(RULES[0].pattern, re.ASCII)
+    texts = [*texts, LONG] + texts[:2]
     got = {r.path: [tuple(s) for s in r.spans] for r in scan_versions(versions, ledger).collect()}
-    for path, text in enumerate(texts + texts[:2]):
-        wanted = [("assign", m.start(), m.end()) for m in pattern.finditer(text or "") if len(m[2]) >= 8]
-        assert [s for s in got[path] if s[0] == "assign"] == wanted
-    assert [s[0] for s in got[1]] == ["access", "hex"] and got[6] == got[1]
+    for path, text in enumerate(texts):
+        wanted = [(r.kind, m.start(), m.end()) for r in RULES[:3] for m in re.finditer(r.pattern, text or "", re.ASCII) if len(m[2]) >= r.least]
+        assert got[path] == sorted(wanted, key=lambda s: s[1])
+    assert [s[0] for s in got[1]] == ["access", "hex"] and got[7] == got[1]
 
     def events():
         return spark.read.schema(LEDGER).parquet(ledger).count()
 
-    assert events() == 4
+    assert events() == 5
     again = versions.union(spark.createDataFrame([(9, "new", 1)], "path long, text string, blob int"))
-    assert scan_versions(again, ledger).count() == 8 and events() == 5
+    assert scan_versions(again, ledger).count() == 9 and events() == 6
     changed = (*RULES[:2], Rule("hex", r"()([0-9a-f]{8,})", 8, version=2))
     assert {s.kind for r in scan_versions(again, ledger, rules=changed).collect() for s in r.spans} == {"assign", "access", "hex"}
-    assert events() == 10
+    assert events() == 12
+    # A stricter version drops what only the earlier ones found, and a second run scans nothing.
+    strict = (*RULES[:2], Rule("hex", r"()([0-9a-f]{64,})", 64, version=3))
+    for _ in range(2):
+        assert {s.kind for r in scan_versions(again, ledger, rules=strict).collect() for s in r.spans} == {"assign", "access"}
+        assert events() == 18
+    assert scan_versions(again.limit(0), ledger).count() == 0
 
 
 def test_many_secrets_have_right_places(spark):

@@ -1,7 +1,9 @@
 """BPE, HTML text, quality, languages and near copies, against libraries, brute force and held-out rows."""
 
+import html
 import os
 import random
+import re
 from array import array
 
 import pytest
@@ -67,6 +69,38 @@ def test_html_trees_on_unseen_pages(spark):
     assert html_text.main_texts([], trees) == []
 
 
+def test_html_blocks_and_left_out_tags():
+    def blocks(html):
+        return [text for _, text in html_text.Page(html).blocks()]
+
+    assert blocks("<head><title>hidden</title><meta><body><p>seen") == blocks("<html><head><title>hidden</title><p>seen</html>") == ["seen"]
+    assert blocks("<head><style>a{}</style>bare text") == ["bare text"]
+    assert blocks("<p>super<wbr>cali<br>fragi <img src=x>listic<input>!</p>") == ["supercali fragi listic!"]
+    assert blocks("one<hr>two<p>three</p>four <b>and</b> five") == ["one", "two", "three", "four and five"]
+
+
+def test_given_pages_give_their_articles(spark, small_folder):
+    def article(page):
+        inner = re.search("<article[^>]*>(.*?)</article>", page, re.S)[1]
+        parts = re.split("</?(?:p|h1)[^>]*>", re.sub("<br[^>]*>", " ", inner))
+        return "\n".join(text for part in parts if (text := " ".join(html.unescape(re.sub("<[^>]+>", "", part)).split())))
+
+    trees = html_text.fit(spark)
+    pages = [r.html for r in spark.read.parquet(f"{small_folder}/pages.parquet").select("html").collect()]
+    assert html_text.main_texts(pages, trees) == [article(page) for page in pages] and pages
+    notice = "This site uses cookies."
+    assert html_text.main_texts([notice + pages[0], pages[0].replace("</head>", "")], trees) == [article(pages[0])] * 2
+    plain = "<body>" + "<hr>".join(" ".join(["plain words that go on for a while, as articles do."] * 12) for _ in range(2))
+    assert html_text.main_texts([plain], trees)[0].count("\n") == 1
+
+
+def test_html_columns(spark):
+    rows = spark.createDataFrame([(None,), ("",), ("<article><p>" + "long text, " * 50_000,), (None,)], "html string")
+    extract = html_text.extractor(spark, pages=100)
+    assert [len(r.text) for r in rows.select(extract("html").alias("text")).collect()] == [0, 0, 549_999, 0]
+    assert rows.limit(0).select(extract("html")).count() == 0
+
+
 def test_text_counts():
     assert text_counts("a b c a b c\n\nx #1\nx #1") == (10, 12, 2, 3, 1, 6)
     assert text_counts("") == (0, 0, 0, 0, 0, 0)
