@@ -11,7 +11,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
-from itertools import islice
+from itertools import groupby, islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -51,12 +51,14 @@ _REL_OFFICE_DOC = "officeDocument"
 _REL_SHARED = "sharedStrings"
 _CELL_REF = re.compile(r"^([A-Za-z]+)([0-9]*)$")
 
+CELL = pa.struct([("col", pa.int64()), ("header", pa.string()), ("value", pa.string()), ("is_text", pa.bool_())])
 DECODED_SCHEMA = pa.schema([
-    ("path", pa.string()), ("file_name", pa.string()), ("kind", pa.string()),
+    ("path", pa.string()), ("file_name", pa.string()), ("exported_at", pa.timestamp("us", "UTC")),
     ("status", pa.string()), ("error", pa.string()), ("n_rows", pa.int64()),
-    ("row_no", pa.int64()), ("col", pa.int64()), ("header", pa.string()),
-    ("value", pa.string()), ("is_text", pa.bool_()), ("has_verdict", pa.bool_()),
+    ("row_no", pa.int64()), ("has_verdict", pa.bool_()), ("cells", pa.list_(CELL)),
 ])
+#: Sheet rows that are sent on at once.
+SENT_ROWS = 1024
 
 
 class UnreadableWorkbook(Exception):
@@ -95,7 +97,7 @@ def _cell_value(c, shared: list[str] | None) -> tuple[str | None, bool]:
         return (_text_of(is_el), True) if is_el is not None else (None, False)
     v_el = next((x for x in c if _local(x.tag) == "v"), None)
     if v_el is None or v_el.text is None:
-        return None, False
+        return ("", True) if v_el is not None and typ == "str" else (None, False)
     raw = v_el.text
     if typ == "s":
         idx = int(raw)
@@ -235,14 +237,14 @@ def sheet_cells(zf: zipfile.ZipFile, part: str, shared: list[str] | None):
         row.clear()
 
 
-def decode_one(path: str, file_name: str, extension: str, content: bytes | None):
-    """The status row of one export file, then its cell rows; a failure yields no cell rows.
+def decode_one(path: str, file_name: str, extension: str, content: bytes | None, exported_at=None):
+    """The status row of one export file, then a row per filled sheet row; a failure yields none of these.
 
-    A first pass over the sheet finds headers and errors, a second one emits the cells.
+    A first pass over the sheet finds headers and errors, a second one emits the cells below a
+    header.
     """
-    status = dict(path=path, file_name=file_name, kind="status", status="ok", error=None,
-                  n_rows=None, row_no=None, col=None, header=None, value=None,
-                  is_text=None, has_verdict=None)
+    file = dict(path=path, file_name=file_name, exported_at=exported_at)
+    status = file | dict(status="ok")
     if extension == "xls":
         yield status | dict(status="unsupported", error="legacy binary .xls workbooks are not decoded")
         return
@@ -269,22 +271,45 @@ def decode_one(path: str, file_name: str, extension: str, content: bytes | None)
         return
     has_verdict = "Correct / Incorrect" in headers.values()
     yield status | dict(n_rows=n_rows, has_verdict=has_verdict)
-    for r, col, value, is_text in sheet_cells(*sheet):
-        if r > 1 and col in headers:
-            yield dict(path=path, file_name=file_name, kind="cell", status=None, error=None,
-                       n_rows=None, row_no=r - 1, col=col, header=headers[col], value=value,
-                       is_text=is_text, has_verdict=has_verdict)
-
-
-def decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow kernel: status and cell rows for every file of the partition."""
-    for batch in batches:
-        cols = batch.to_pydict()
-        for path, name, ext, content in zip(cols["path"], cols["file_name"],
-                                            cols["extension"], cols["content"]):
-            rows = decode_one(path, name, ext, content)
-            while chunk := list(islice(rows, 8192)):
-                yield pa.RecordBatch.from_pylist(chunk, schema=DECODED_SCHEMA)
+    filled = ((r, dict(col=col, header=headers[col], value=value, is_text=is_text))
+              for r, col, value, is_text in sheet_cells(*sheet) if r > 1 and col in headers)
+    for r, cells in groupby(filled, key=lambda cell: cell[0]):
+        yield file | dict(row_no=r - 1, has_verdict=has_verdict, cells=sorted((c for _, c in cells), key=lambda c: c["col"]))
+
+
+def decode_workbooks(status_only: bool):
+    """mapInArrow kernel: the status row of every file, and its sheet rows unless ``status_only``."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, name, ext, content, exported_at in zip(*(batch.column(c) for c in (
+                    "path", "file_name", "extension", "content", "modification_time"))):
+                rows = decode_one(path.as_py(), name.as_py(), ext.as_py(), content.as_py(), exported_at.as_py())
+                while chunk := list(islice(rows, 1 if status_only else SENT_ROWS)):
+                    yield pa.RecordBatch.from_pylist(chunk, schema=DECODED_SCHEMA)
+                    if status_only:
+                        break
+    return decode
+
+
+# ---------------------------------------------------------------------------
+# Numbered question list
+
+
+def split_question_list(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """mapInPandas kernel: ``n``, ``question`` and ``line`` of each entry of whole text files.
+
+    An entry ends at the empty line before the next number, so a question may hold empty
+    lines and other numbers.
+    """
+    for frame in frames:
+        for text in frame["value"]:
+            begins: list[tuple[int, int, int]] = []
+            for mark in re.finditer(r"(?:\A|(?<=\n\n))(\d+): ", text):
+                if not begins or int(mark[1]) == begins[-1][0] + 1:
+                    begins.append((int(mark[1]), mark.start(), mark.end()))
+            ends = [start - 2 for _, start, _ in begins[1:]] + [len(text) - 2]
+            yield pd.DataFrame([(n, text[body:end], text[start:end]) for (n, start, body), end in zip(begins, ends)],
+                               columns=["n", "question", "line"])
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

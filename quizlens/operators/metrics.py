@@ -19,6 +19,9 @@ from quizlens.operators import scores as S
 from quizlens.operators import survey as V
 
 KPI_COLUMNS = ("block", "position", "metric_id", "subject", "metric", "value", "value_text")
+#: Response columns that the KPI table needs.
+KPI_INPUTS = ("file_name", "row_no", "player", "session", "session_name", "timepoint", "topic", "question", "is_correct",
+              "likert_score", "total_points", "answer_time_sec", "planned_change")
 #: Identifiers of the three rows per topic, in order.
 TOPIC_METRICS = ("topic_before", "topic_after", "topic_improvement")
 

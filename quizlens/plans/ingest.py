@@ -11,18 +11,16 @@ from quizlens.sinks.storage import publish_table, read_published
 from quizlens.sources import workbooks as W
 
 
-def responses_from_decoded(decoded: DataFrame, files: DataFrame) -> DataFrame:
-    """Typed responses from decoded workbook cells (file name as the base name)."""
-    raw = W.sheet_rows(W.workbook_cells(decoded, keep_internal=True), files)
-    return R.conform_raw(raw, has_verdict=F.coalesce(F.col("has_verdict"), F.lit(False)))
+def responses_from_decoded(decoded: DataFrame) -> DataFrame:
+    """Typed responses from decoded workbooks (file name as the base name)."""
+    return R.conform_raw(W.sheet_rows(decoded), has_verdict=F.coalesce(F.col("has_verdict"), F.lit(False)))
 
 
-def export_folder_ingest(files: DataFrame, out: str,
-                         partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+def export_folder_ingest(files: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Find, validate and decode export workbooks into the typed response table.
 
     ``files`` is a listing of the export folder (``read_export_folder`` or a
-    stored listing).  Files are decoded once; the decoded cells are written
+    stored listing).  Files are decoded once; the decoded rows are written
     to ``{out}/decoded`` so the status table and the response table are both
     derived from that one pass.  Rejected and unreadable files are written
     to ``{out}/status``, responses to ``{out}/responses``.  Returns
@@ -30,11 +28,11 @@ def export_folder_ingest(files: DataFrame, out: str,
     """
     spark = files.sparkSession
     W.discover_exports(files)  # fails early if there is no workbook
-    decoded = W.decode_exports(files, partitions)
+    decoded = W.decode_exports(files)
     publish_table(decoded, f"{out}/decoded")
     decoded = read_published(spark, f"{out}/decoded")
     publish_table(W.workbook_status(decoded).filter(F.col("status") != "ok"), f"{out}/status")
-    publish_table(responses_from_decoded(decoded, files), f"{out}/responses")
+    publish_table(responses_from_decoded(decoded), f"{out}/responses")
     return read_published(spark, f"{out}/responses"), read_published(spark, f"{out}/status")
 
 

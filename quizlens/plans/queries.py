@@ -23,8 +23,7 @@ from quizlens.operators import training as N
 from quizlens.plans import ingest as IG
 from quizlens.plans import report as RP
 from quizlens.sinks.reports import CSV_READ_OPTIONS, read_csv_report, read_question_list
-from quizlens.schema import RESPONSE_SCHEMA
-from quizlens.sinks.storage import new_run_folder, publish_table, read_published
+from quizlens.sinks.storage import new_run_folder, publish_table, read_published, write_and_read
 from quizlens.sources import workbooks as W
 from quizlens.sources.tables import read_export_files, read_response_tables
 
@@ -331,20 +330,17 @@ def metrics_long(spark: SparkSession, folder: str) -> DataFrame:
     return M.metrics_long(D.topic_improvement(D.topic_accuracy(responses(spark, folder))))
 
 
-def materialized_responses(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    """The typed response table written once to a run folder and read back.
+def kpi_responses(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The response columns of the KPI table, written once to a run folder and read back.
 
-    For jobs with many aggregates over the same responses: each then scans
-    compact typed columns instead of re-deriving them from raw text, and the
-    lineage is cut at the written table.
+    The table has many aggregates over the same responses: each then scans a few typed
+    columns instead of deriving them from raw text again.
     """
-    base = f"{new_run_folder(spark, job)}/responses"
-    publish_table(responses(spark, folder), base)
-    return read_published(spark, base, schema=RESPONSE_SCHEMA)
+    return write_and_read(responses(spark, folder).select(*M.KPI_INPUTS), f"{new_run_folder(spark, job)}/responses")
 
 
 def metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
-    r = materialized_responses(spark, folder, "metrics_summary")
+    r = kpi_responses(spark, folder, "metrics_summary")
     return M.metrics_summary(r, facts=RP.materialized_facts(r, new_run_folder(
         spark, "metrics_summary")))
 
@@ -376,7 +372,7 @@ def wide_summary_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "metrics_summary_report")
-    r = materialized_responses(spark, folder, "metrics_summary_report")
+    r = kpi_responses(spark, folder, "metrics_summary_report")
     version = RP.metrics_summary_report(r, out, facts=RP.materialized_facts(r, out))
     return read_csv_report(spark, version)
 
@@ -412,15 +408,14 @@ def discover_exports(spark: SparkSession, folder: str) -> DataFrame:
     return W.discover_exports(read_export_files(spark, folder))
 
 
-def _decoded(spark, folder):
+def _decoded(spark, folder, status_only=False):
     files = read_export_files(spark, folder)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     W.discover_exports(files)  # fails early if there is no workbook
-    return W.decode_exports(files, partitions)
+    return W.decode_exports(files, status_only)
 
 
 def validate_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    return W.workbook_status(_decoded(spark, folder))
+    return W.workbook_status(_decoded(spark, folder, status_only=True))
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,10 +423,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    files = read_export_files(spark, folder)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = new_run_folder(spark, "export_folder_ingest")
-    responses_df, _ = IG.export_folder_ingest(files, out, partitions)
+    responses_df, _ = IG.export_folder_ingest(read_export_files(spark, folder), new_run_folder(spark, "export_folder_ingest"))
     return responses_df
 
 

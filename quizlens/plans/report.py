@@ -30,8 +30,7 @@ from quizlens.operators import responses as R
 from quizlens.operators import scores as S
 from quizlens.operators import text as T
 from quizlens.sinks.reports import read_csv_report, write_csv_report, write_question_list
-from quizlens.sinks.storage import publish_table, read_published
-from quizlens.schema import RESPONSE_COLUMNS
+from quizlens.sinks.storage import new_run_folder, write_and_read
 
 OUTPUTS = ("question_list", "pre_summary", "post_summary", "wide_summary",
            "metrics_summary", "participant_summary", "top_words")
@@ -68,8 +67,7 @@ def wide_summary_report(attempts: DataFrame, out: str,
 
 def materialized_facts(r: DataFrame, out: str) -> DataFrame:
     """Response facts written once to ``{out}/_facts`` and read back (a small table)."""
-    publish_table(D.response_facts(r), f"{out}/_facts")
-    return read_published(r.sparkSession, f"{out}/_facts")
+    return write_and_read(D.response_facts(r), f"{out}/_facts")
 
 
 def metrics_summary_report(r: DataFrame, out: str, attempts: DataFrame | None = None,
@@ -118,19 +116,20 @@ def assessment_report(quiz: DataFrame, survey: DataFrame, out: str) -> DataFrame
     """
     spark = quiz.sparkSession
     R.check_required_columns(quiz, survey)
-    publish_table(R.conform_responses(quiz, survey), f"{out}/_responses")
-    r = read_published(spark, f"{out}/_responses").select(*RESPONSE_COLUMNS)
+    r = R.conform_responses(quiz, survey)
     if r.isEmpty():
         raise ValueError("no response rows to report on")
-    # Attempts feed three reports; publishing them keeps each report one small scan.
-    publish_table(S.attempt_summary(r), f"{out}/_attempts")
-    attempts = read_published(spark, f"{out}/_attempts")
+    # The KPI table reads its columns several times, and attempts feed three reports.  Both are
+    # written once, away from the reports; the other reports read the few columns they need.
+    work = new_run_folder(spark, "assessment_work")
+    kpi_rows = write_and_read(r.select(*M.KPI_INPUTS), f"{work}/kpi_rows")
+    attempts = write_and_read(S.attempt_summary(kpi_rows), f"{work}/attempts")
 
     versions = {"question_list": question_list_file(r, out)}
     versions.update(timepoint_summary_reports(attempts, out))
     versions["wide_summary"] = wide_summary_report(attempts, out)
     versions["metrics_summary"] = metrics_summary_report(
-        r, out, attempts, materialized_facts(r, out),
+        kpi_rows, out, attempts, materialized_facts(kpi_rows, work),
         has_planned_change="planned_change" in {*quiz.columns, *survey.columns})
     text = _supplied_text(quiz, survey)
     versions["participant_summary"] = participant_summary_report(r, out, text)

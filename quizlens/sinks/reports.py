@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quizlens.functions.kernels import split_question_list
 from quizlens.sinks.storage import publish_table
 
 # CSV options: quote with '"' and escape quotes by doubling; keep spaces; nulls
@@ -59,9 +60,5 @@ def write_question_list(lines: DataFrame, base: str) -> str:
 
 
 def read_question_list(spark, version: str) -> DataFrame:
-    """The written list as ``n``, ``question`` and ``line``; a question may span several lines."""
-    text = spark.read.text(version, lineSep="\n\n").withColumn("line", F.regexp_replace("value", r"^\n+|\n$", ""))
-    parts = r"(?s)^(\d+): (.*)$"
-    return text.where("line != ''").select(
-        F.regexp_extract("line", parts, 1).cast("int").alias("n"),
-        F.regexp_extract("line", parts, 2).alias("question"), "line")
+    """The written list as ``n``, ``question`` and ``line``; questions come back as they were stored."""
+    return spark.read.text(version, wholetext=True).mapInPandas(split_question_list, "n int, question string, line string")

@@ -9,8 +9,9 @@ file only marks its own status.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quizlens import config
 from quizlens.functions.kernels import DECODED_SCHEMA, decode_workbooks
@@ -49,56 +50,37 @@ def discover_exports(files: DataFrame, **naming) -> DataFrame:
     return found
 
 
-def decode_exports(files: DataFrame, partitions: int | None = None, **naming) -> DataFrame:
-    """Status and cell rows of every export workbook (see ``kernels.DECODED_SCHEMA``).
+def decode_exports(files: DataFrame, status_only: bool = False, **naming) -> DataFrame:
+    """A status row per export workbook and, unless ``status_only``, one row per filled sheet row.
 
-    ``partitions`` spreads files over that many decode tasks (a shuffle of
-    the file bytes); by default files decode where the listing put them.
+    Files are decoded where they are read; no file bytes are shuffled.
     """
-    todo = name_exports(files, **naming).select("path", "file_name", "extension", "content")
-    if partitions:
-        todo = todo.repartition(partitions, "path")
-    schema = ", ".join(f"{f.name} {_spark_type(f.type)}" for f in DECODED_SCHEMA)
-    return todo.mapInArrow(decode_workbooks, schema)
-
-
-def _spark_type(t) -> str:
-    import pyarrow as pa
-    if pa.types.is_string(t):
-        return "string"
-    if pa.types.is_int64(t):
-        return "bigint"
-    if pa.types.is_boolean(t):
-        return "boolean"
-    raise TypeError(t)
+    todo = name_exports(files, **naming).select("path", "file_name", "extension", "content", "modification_time")
+    return todo.mapInArrow(decode_workbooks(status_only), from_arrow_schema(DECODED_SCHEMA))
 
 
 def workbook_status(decoded: DataFrame) -> DataFrame:
     """One status row per file: ok, not_zip, unreadable or unsupported."""
-    return decoded.filter(F.col("kind") == "status").select(*STATUS_COLUMNS)
+    return decoded.where("status IS NOT NULL").select(*STATUS_COLUMNS)
 
 
-def workbook_cells(decoded: DataFrame, keep_internal: bool = False) -> DataFrame:
+def workbook_cells(decoded: DataFrame) -> DataFrame:
     """One row per filled, headed cell below the header row of every readable file."""
-    cells = decoded.filter(F.col("kind") == "cell")
-    cols = list(CELL_COLUMNS) + (["col", "is_text"] if keep_internal else [])
-    return cells.select(*cols)
+    return (decoded.select("path", "file_name", "row_no", "has_verdict", F.explode("cells").alias("cell"))
+            .select("path", "file_name", "row_no", "cell.header", "cell.value", "has_verdict"))
 
 
-def sheet_rows(cells: DataFrame, files: DataFrame,
-               missing=config.MISSING_MARKERS) -> DataFrame:
+def sheet_rows(decoded: DataFrame, missing=config.MISSING_MARKERS) -> DataFrame:
     """Raw response rows in the table layout, one per filled sheet row.
 
-    Text cells equal to a missing marker count as empty; a row with any other
-    cell is a response.  Headers map to raw columns exactly (other headers are
-    ignored); when a header repeats, its leftmost column wins.
+    Text cells equal to a missing marker, or empty, become null; a row stays a response even
+    if that leaves nothing in it.  Headers map to raw columns exactly (other headers are
+    ignored); when a header repeats, its leftmost filled column wins.
     """
-    markers = list(missing)
-    filled = cells.filter(~(F.col("is_text") & F.col("value").isin(markers)))
-    aggs = [F.min(F.when(F.col("header") == h, F.struct("col", "value"))).getField("value").alias(c)
-            for h, c in HEADER_TO_COLUMN]
-    rows = (filled.groupBy("path", "file_name", "row_no")
-            .agg(F.max("has_verdict").alias("has_verdict"), *aggs))
-    times = files.select("path", F.col("modification_time").alias("exported_at"))
-    return rows.join(times, "path")
+    def value(header: str) -> Column:
+        return F.get(F.filter("known", lambda c: c["header"] == header), F.lit(0))["value"]
 
+    known = F.filter("cells", lambda c: ~(c["is_text"] & c["value"].isin("", *missing)))
+    return (decoded.where("row_no IS NOT NULL")
+            .select("path", "file_name", "row_no", "exported_at", "has_verdict", known.alias("known"))
+            .select("path", "file_name", "row_no", "exported_at", "has_verdict", *[value(h).alias(c) for h, c in HEADER_TO_COLUMN]))

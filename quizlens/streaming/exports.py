@@ -45,7 +45,7 @@ def _process(out: str):
             write_batch_outputs({
                 "status": W.workbook_status(decoded).filter(F.col("status") != "ok"),
                 "all_status": W.workbook_status(decoded),
-                "responses": responses_from_decoded(decoded, batch),
+                "responses": responses_from_decoded(decoded),
             }, f"{out}/batches", batch_id)
         finally:
             decoded.unpersist()

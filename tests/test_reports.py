@@ -11,6 +11,7 @@ from quizlens.operators import scores as S
 from quizlens.operators import text as T
 from quizlens.plans import report as RP
 from quizlens.plans.queries import responses
+from quizlens.sinks.reports import read_question_list, write_question_list
 from quizlens.sinks.storage import current_version
 from quizlens.sources.tables import read_response_tables
 
@@ -65,6 +66,13 @@ def test_question_list_layout(spark, written, small_folder):
     assert catalog[0].line.startswith("001: ")
 
 
+def test_any_question_survives_the_list(spark, scratch):
+    questions = ["plain", "two\n\nparts", "ends\n", "\nbegins", "\n\n007: looks numbered\n\n", "a: b", "é", " "]
+    catalog = T.question_lines(spark.createDataFrame(list(enumerate(questions, 1)), "n int, question string"))
+    got = read_question_list(spark, write_question_list(catalog, f"{scratch}/list"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, catalog.collect()))
+
+
 def test_kpi_blocks_equal_their_operators(spark, small_folder):
     r = responses(spark, small_folder)
     kpi = M.metrics_summary(r)

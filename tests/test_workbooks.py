@@ -1,6 +1,8 @@
 """Export folders: discovery, validation, decoding and ingest, as file round trips."""
 
+import io
 import os
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,9 +118,6 @@ def test_folder_ingest_round_trip(spark, export_folder, scratch):
 def test_odd_cells_keep_their_text():
     from quizlens.functions.kernels import decode_one
     from tests.workbook_files import workbook_bytes as book
-    import io
-    import zipfile
-
     plain = book([["Player", "Question"], ["ann", 12.5]], use_shared=False)
     changed = io.BytesIO()
     with zipfile.ZipFile(io.BytesIO(plain)) as old, zipfile.ZipFile(changed, "w") as new:
@@ -129,7 +128,27 @@ def test_odd_cells_keep_their_text():
             new.writestr(name, data)
     status, *cells = decode_one("p", "f", "xlsx", changed.getvalue())
     assert status["status"] == "ok"
-    assert {"12.5", "2025-01-31", "n/k"} <= {c["value"] for c in cells}
+    assert {"12.5", "2025-01-31", "n/k"} <= {c["value"] for row in cells for c in row["cells"]}
+
+
+def test_rows_of_missing_markers_and_empty_formula_texts(spark, scratch):
+    book = workbook_bytes([["Player", "Question", "Answer"], ["N/A", None, None], ["ann", "12.5", None]], use_shared=False)
+    changed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(changed, "w") as new:
+        for name in old.namelist():
+            # A formula that gives an empty text, and a row that holds nothing else.
+            new.writestr(name, old.read(name).replace(b"</sheetData>", b'<row r="9"><c r="C9" t="str"><f>A1</f><v></v></c><c r="B9"/></row></sheetData>'))
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/RMF01_Pre_Kahoot.xlsx", "wb") as fh:
+        fh.write(changed.getvalue())
+    files = read_export_folder(spark, f"{scratch}/in")
+    assert {(r.row_no, r.header, r.value) for r in W.workbook_cells(W.decode_exports(files)).collect()} == {
+        (1, "Player", "N/A"), (2, "Player", "ann"), (2, "Question", "12.5"), (8, "Answer", "")}
+    responses, _ = export_folder_ingest(files, f"{scratch}/out")
+    assert {(r.row_no, r.player, r.answer) for r in responses.collect()} == {(1, None, None), (2, "ann", None), (8, None, None)}
+    assert responses.where("exported_at IS NULL").count() == 0
+    decoded = W.decode_exports(files, status_only=True)
+    assert W.workbook_status(decoded).first().n_rows == 3 and decoded.count() == 1
 
 
 def test_folder_listing_shows_empty_and_hidden_files(spark, scratch):
