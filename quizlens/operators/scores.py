@@ -19,7 +19,7 @@ ATTEMPT_COLUMNS = ATTEMPT_KEYS + (
     "final_score", "total_questions", "num_correct", "pct_correct", "avg_answer_time_sec",
 )
 
-# Number of equal-width score buckets used for distributed prefix sums.
+# Number of score buckets, between approximate quantiles, used for distributed prefix sums.
 PERCENTILE_BUCKETS = 128
 #: Parts into which attempts with the same score are dealt to meet their percentile.
 RANK_COPIES = 16
