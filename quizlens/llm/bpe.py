@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: No word goes on behind a space that something visible follows, so texts are first cut there, which is faster.
 CUT = re.compile(r" (?=\S)")
-#: Bytes that a worker spends on remembered pieces, about; then it starts afresh.
-REMEMBERED = 24 << 20
+#: Bytes that a worker spends on remembered pieces, about.
+REMEMBERED = 96 << 20
 #: Bytes that Python needs for a remembered piece besides its signs and ids, about.
 ENTRY = 200
 #: Longer words find their next merge with a heap instead of a scan; longer pieces aren't remembered.
@@ -136,23 +136,33 @@ class Vocabulary:
 
 
 class KnownPieces(dict[str, bytes]):
-    """Ids of the pieces met so far, all of them behind the same ``lead``; a new one is encoded when it is looked up."""
+    """Ids of the pieces met lately, all of them behind the same ``lead``; a new one is encoded when it is looked up.
+
+    When its share of the memory is full, the pieces become the ``earlier`` ones and those
+    before them are forgotten.  A piece that comes up again in time moves back.
+    """
 
     def __init__(self, vocabulary: Vocabulary, lead: str):
         super().__init__()
         self.vocabulary, self.lead, self.used = vocabulary, lead, 0
+        self.earlier: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
+    def encoded(self, piece: str) -> bytes:
         words = self.vocabulary.split.findall(self.lead + piece)
-        if len(words) == 1:
-            signs = words[0].encode()
-            merged = self.vocabulary.merged if len(signs) <= SHORT else self.vocabulary.merged_long
-            ids = array("i", merged(signs)).tobytes()
-        else:
-            ids = b"".join(map(self.vocabulary.word, words))
+        if len(words) != 1:
+            return b"".join(map(self.vocabulary.word, words))
+        signs = words[0].encode()
+        merged = self.vocabulary.merged if len(signs) <= SHORT else self.vocabulary.merged_long
+        return array("i", merged(signs)).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.earlier.get(piece)
+        if ids is None:
+            ids = self.encoded(piece)
         if len(piece) <= SHORT:
             self.used += ENTRY + len(piece) + len(ids)
-            if self.used > REMEMBERED // 2:
+            if self.used > REMEMBERED // 4:  # two kinds of lead, each with earlier pieces
+                self.earlier = dict(self)
                 self.clear()
                 self.used = 0
             self[piece] = ids
