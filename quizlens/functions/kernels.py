@@ -18,32 +18,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# ---------------------------------------------------------------------------
-# Misra-Gries heavy-hitter summary
-
-
-def reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters, subtracting the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def heavy_hitter_summary(k: int):
-    """mapInPandas kernel: one bounded word-count summary per partition."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            acc = acc.add(pdf["word"].value_counts(), fill_value=0).astype("int64")
-            if len(acc) > 4 * k:
-                acc = reduce_counters(acc, k)
-        acc = reduce_counters(acc, k)
-        yield pd.DataFrame({"word": acc.index.astype(str), "count": acc.values.astype("int64")})
-    return summarise
-
-
 # ---------------------------------------------------------------------------
 # Workbook (.xlsx) decoding
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from quizlens import config
 from quizlens.functions.expressions import tokenize
-from quizlens.functions.kernels import heavy_hitter_summary
 from quizlens.operators.ordering import global_row_number
 from quizlens.schema import ATTEMPT_KEYS
 
@@ -71,28 +70,17 @@ def top_words(freq: DataFrame, n: int = config.TOP_WORDS_N) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "count")
 
 
-def approx_top_words(r: DataFrame, n: int = config.TOP_WORDS_N, counters: int = 2000,
+def approx_top_words(r: DataFrame, n: int = config.TOP_WORDS_N, counters: int = 10_000,
                      col: str = "feedback") -> DataFrame:
-    """Heavy-hitter estimate of the n most frequent words with bounded memory.
+    """Estimate of the n most frequent words with bounded memory.
 
-    Each partition keeps a Misra-Gries summary of at most ``counters`` words
-    (vectorised in pandas); summaries are merged with a Spark aggregate and
-    reduced once more.  Every estimate undercounts by at most
-    N / (counters + 1) for N tokens, independent of the vocabulary size, and
-    at most ``counters`` rows per partition cross the shuffle.
+    Every task keeps a frequent-items sketch that tracks about ``counters`` words, and only the
+    sketches are merged.  An estimate is off by at most 3.5 N / counters for N tokens, whatever
+    the size of the vocabulary; no comment or an empty table gives no rows.
     """
-    tokens = feedback_tokens(r, col)
-    summaries = tokens.mapInPandas(heavy_hitter_summary(counters), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("_c"))
-    # (counters+1)-th largest merged count: a one-row aggregate over a top-k.
-    cut = (merged.orderBy(F.desc("_c")).limit(counters + 1)
-           .agg(F.when(F.count(F.lit(1)) > counters, F.min("_c")).otherwise(F.lit(0))
-                .alias("_cut")))
-    est = (merged.crossJoin(F.broadcast(cut))
-           .select("word", (F.col("_c") - F.col("_cut")).alias("_e"))
-           .filter(F.col("_e") > 0))
-    return (est.orderBy(F.desc("_e"), "word").limit(n)
-            .select("word", F.col("_e").cast("double").alias("count_estimate")))
+    top = feedback_tokens(r, col).agg(F.expr(f"approx_top_k(word, {int(n)}, {int(counters)})").alias("top"))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("count_estimate")))
 
 
 def distinct_questions(r: DataFrame) -> DataFrame:

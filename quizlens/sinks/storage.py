@@ -34,10 +34,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of a job inside the shared folder."""
-    return f"{shared_folder(spark)}/{job}/run-{_stamp()}"
+    return f"{shared_folder(spark)}/{job}/run-{new_stamp()}"
 
 
-def _stamp() -> str:
+def new_stamp() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -81,7 +81,7 @@ def list_files(spark: SparkSession, root: str) -> list[ListedFile]:
 
 
 def new_version_path(base: str) -> str:
-    return f"{base.rstrip('/')}/v-{_stamp()}"
+    return f"{base.rstrip('/')}/v-{new_stamp()}"
 
 
 def publish_table(df: DataFrame, base: str, partition_by: tuple[str, ...] = (),

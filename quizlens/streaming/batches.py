@@ -26,7 +26,7 @@ BATCH_COL = "_batch_id"
 
 
 def attempt_folder(base: str, batch_id: int) -> str:
-    return f"{base.rstrip('/')}/batch-{batch_id:012d}/attempt-{_stamp()}"
+    return f"{base.rstrip('/')}/batch-{batch_id:012d}/attempt-{new_stamp()}"
 
 
 def write_batch_outputs(outputs: dict[str, DataFrame], base: str, batch_id: int) -> str:
@@ -123,7 +123,7 @@ def compact(spark: SparkSession, base: str, name: str, schema: str, keys: list[s
             upto: int) -> str:
     """Write the newest row per key up to batch ``upto`` as a committed snapshot."""
     current = read_current(spark, base, name, schema, keys, keep_batch=True)
-    folder = f"{base.rstrip('/')}/snapshot-{upto:012d}/attempt-{_stamp()}"
+    folder = f"{base.rstrip('/')}/snapshot-{upto:012d}/attempt-{new_stamp()}"
     current.write.mode("errorifexists").parquet(f"{folder}/{name}")
     write_marker(spark, folder)
     return folder

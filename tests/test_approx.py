@@ -56,13 +56,15 @@ def test_approx_top_words_bounds(spark, odd_folder):
     assert must.join(approx, "word", "left_anti").isEmpty()
 
 
-def test_heavy_hitters_with_few_counters_stay_within_bound(spark):
-    # Made-up comments with a skewed vocabulary.
+def test_top_words_with_few_counters_stay_within_bound(spark):
+    # Made-up comments with a skewed vocabulary, larger than the sketch.
     rows = [dict(file_name="RMF01_Post_Kahoot.xlsx", player="p", question="q",
-                 open_text_feedback=" ".join(["pace"] * (i % 7) + [f"w{i % 97}", "slides"]))
+                 open_text_feedback=" ".join(["pace"] * (i % 7) + [f"w{i}", f"v{i % 97}", "slides"]))
             for i in range(600)]
     r = R.conform_responses(survey_table(spark, rows)).repartition(5)
     freq = T.word_frequency(r)
     total = freq.agg(F.sum("count")).first()[0]
-    est = T.approx_top_words(r, n=5, counters=20).join(freq, "word").collect()
-    assert all(0 <= x["count"] - x.count_estimate <= total / 21 for x in est)
+    est = T.approx_top_words(r, n=5, counters=50).join(freq, "word").collect()
+    assert {"pace", "slides"} <= {x.word for x in est}
+    assert all(abs(x["count"] - x.count_estimate) <= 3.5 * total / 50 for x in est)
+    assert T.approx_top_words(r.limit(0)).count() == 0
