@@ -123,7 +123,7 @@ def identify_languages(docs: DataFrame, *, id_column: str = "doc_id", text_colum
     address = F.col(address_column).cast("string")
     host = F.lower(F.coalesce(F.try_parse_url(address, F.lit("HOST")), address, F.lit("")))
     read = docs.select(
-        F.struct("*").alias("doc"), F.trim(whole(F.col(text_column))).alias("text"), host.alias("host"),
+        F.struct("*").alias("doc"), F.trim(whole(F.col(text_column)), F.lit(" \t\n\v\f\r")).alias("text"), host.alias("host"),
         F.regexp_extract(host, r"\.([^.]+)$", 1).alias("suffix"), _declared(F.col(declared_column)).alias("declared"))
     seen = read.select("host", "suffix", "declared", "text", evidence("text").alias("logs")).where("text != ''")
     cube = stored(seen.select("host", "suffix", "declared", _normalised(F.col("logs")).alias("p"))

@@ -2,11 +2,14 @@
 
 import random
 import re
+import struct
 import tempfile
 
+import xxhash
 from pyspark.sql import functions as F
 
 from quizlens.llm.chats import format_chats
+from quizlens.llm.common import shingle_hashes
 from quizlens.llm.fingerprints import fingerprint, likeness
 from quizlens.llm.line_dedup import remove_repeated_passages
 from quizlens.llm.mixing import mix_sources, plan_mix
@@ -56,6 +59,26 @@ def test_fingerprints_estimate_overlap(spark):
     assert got[3:] == [1.0, 0.0, 1.0, 0.0] or got[6] < 0.05
 
 
+def test_fingerprints_match_binning_by_hand(spark):
+    def by_hand(hashes):
+        """Smallest hash of each of 128 bins; an empty bin copies the filled one with the least pair hash."""
+        low, bins = 56, {}
+        for h in (h & (1 << 63) - 1 for h in hashes):
+            bins[h >> low] = min(h, bins.get(h >> low, h))
+
+        def pair(a, b):
+            first = xxhash.xxh64(struct.pack("<q", a), seed=42).intdigest()
+            digest = xxhash.xxh64(struct.pack("<q", b), seed=first).digest()
+            return int.from_bytes(digest, "big", signed=True) >> 8, bins[b] & 255
+
+        return "".join(f"{bins[k] & 255 if k in bins else min(pair(k, b) for b in bins)[1]:02x}" for k in range(128)) if bins else ""
+
+    texts = [prose(k, n) for k, n in enumerate((1, 4, 5, 6, 20, 150, 2000))] + ["", None, " \n", "é " * 40]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        shingle_hashes(F.col("text"), 5).alias("hashes"), fingerprint(F.col("text")).alias("found")).collect()
+    assert [r.found for r in rows] == [by_hand(r.hashes or []) for r in rows]
+
+
 def test_chats_keep_longest_snapshots(spark):
     # Invented turns.
     def chat(conv, *texts):

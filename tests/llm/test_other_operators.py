@@ -104,6 +104,15 @@ def test_html_columns(spark):
 def test_text_counts():
     assert text_counts("a b c a b c\n\nx #1\nx #1") == (10, 12, 2, 3, 1, 6)
     assert text_counts("") == (0, 0, 0, 0, 0, 0)
+    rng = random.Random(4)
+    for _ in range(500):
+        text = "".join(rng.choice(["a", "b", "é#", " ", " ", "\n", "\x1c", "　", "\t"]) for _ in range(rng.randint(0, 60)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [words[k:k + 3] for k in range(len(words) - 2)]
+        repeated = {k + d for k, window in enumerate(windows) if windows.count(window) > 1 for d in range(3)}
+        assert text_counts(text) == (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines),
+                                     sum(line in lines[:k] for k, line in enumerate(lines)), len(repeated))
 
 
 def test_quality_rejects_outliers_only(spark):
