@@ -26,6 +26,8 @@ LEAST_SHARED = 80
 LEADER_ROUNDS = 2
 #: Members of a group that one task compares at once; larger groups meet in pairs of parts.
 PART = 1_000
+#: A part also holds about so many tokens at most, so groups of long texts fit in a task.
+PART_TOKENS = 2_000_000
 #: Documents in a leaf of a signature tree, and nodes below an inner one.
 LEAF = 16
 #: A side of a join with at most this many rows, counted first, is sent to every executor.
@@ -148,9 +150,9 @@ def tree_links(keys: np.ndarray, labels: np.ndarray, sizes: np.ndarray, sets: li
     number = np.cumsum(held > 1) - 1
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     common = held[place] > 1
-    flags = np.zeros((len(sets), (int((held > 1).sum()) + 63) // 64 * 64 or 64), dtype=bool)
-    flags[owner[common], number[place[common]]] = True
-    bits = np.packbits(flags, axis=1).view(np.uint64)
+    owner, number = owner[common], number[place[common]]
+    bits = np.zeros((len(sets), int((held > 1).sum()) // 64 + 1), dtype=np.uint64)
+    np.bitwise_or.at(bits, (owner, number // 64), np.uint64(1) << (number % 64).astype(np.uint64))
     _, labels = np.unique(labels, return_inverse=True)
     found = []
     for a, b in _Tree(bits, sizes).leaf_pairs():
@@ -177,14 +179,15 @@ def _group_links(frame: pd.DataFrame) -> pd.DataFrame:
 def _remaining_links(groups: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between components that still share a group.
 
-    Of groups with the same members one is searched.  The members of a large group are dealt
-    into parts, and every pair of parts meets in a task of its own.
+    Of groups with the same members one is searched.  A group with many members or tokens is
+    dealt into parts, and every pair of parts meets in a task of its own.
     """
-    mixed = (groups.join(labels, "key").groupBy("token")
-             .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("key")).alias("who"),
+    sized = labels.join(sets.select("key", "n"), "key")
+    mixed = (groups.join(sized, "key").groupBy("token")
+             .agg(F.count("*").alias("members"), F.sum("n").alias("size"), F.bit_xor(F.xxhash64("key")).alias("who"),
                   F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-             .groupBy("members", "who").agg(F.min("token").alias("token")))
-    parts = F.ceil(F.col("members") / PART).cast("int")
+             .groupBy("members", "size", "who").agg(F.min("token").alias("token")))
+    parts = F.greatest(F.ceil(F.col("members") / PART), F.ceil(F.col("size") / PART_TOKENS)).cast("int")
     own = F.pmod(F.xxhash64("key", F.lit(-1)), parts).cast("int")
     met = F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.struct(F.least(p, own).alias("i"), F.greatest(p, own).alias("j")))
     dealt = groups.join(stored(mixed, "mixed-groups"), "token").select("token", "key", F.explode(met).alias("part"))

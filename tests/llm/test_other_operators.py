@@ -176,6 +176,23 @@ def test_near_copies_match_all_pairs(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_large_groups_and_long_texts_keep_all_links(spark, monkeypatch):
+    # Chains of edits: neighbours link, the ends don't, so leaders alone don't join them.
+    monkeypatch.setattr("quizlens.llm.similar_texts.PART", 9)
+    monkeypatch.setattr("quizlens.llm.similar_texts.PART_TOKENS", 3000)
+    rng, texts = random.Random(9), {}
+    for chain in range(12):
+        words = [f"c{chain}w{k}" for k in range(200)]
+        for step in range(12):
+            texts[100 * chain + step] = " ".join(words)
+            start = rng.randrange(180)
+            words[start:start + 14] = [f"c{chain}s{step}w{k}" for k in range(14)]
+    long = [f"x{k * k}" for k in range(150_000)]
+    texts |= {9000 + k: " ".join(long[k * 9000:k * 9000 + 90_000]) for k in range(4)}
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in texts.items()], DOCS)
+    assert {r.id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()} == components_by_hand(texts)
+
+
 def test_different_texts_under_one_id_are_judged_apart(spark):
     base, other = [" ".join(f"{sign}{i}" for i in range(80)) for sign in "ab"]
     rows = [(1, base), (5, base + " end"), (5, other), (5, other), (6, other + " end"), (7, "alone"), (7, None), (7, base), (None, base)]
