@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlens.sinks.storage import _fs, _stamp, committed_folders, write_marker
+from quizlens.sinks.storage import _fs, committed_folders, new_stamp, write_marker
 
 BATCH_COL = "_batch_id"
 
