@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quizlens.functions.expressions import classify_topic
 from quizlens.operators.audit import duplicate_export_audit
-from quizlens.operators.lookup import look_up
+from quizlens.operators.lookup import mark_known
 from quizlens.operators.responses import SOURCE_QUIZ, SOURCE_SURVEY
 
 ROW = ["file_name", "row_no"]
@@ -31,14 +31,17 @@ def question_group(question: Column) -> Column:
 def without_copies(quiz: DataFrame, survey: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both raw tables without the files listed in ``copies`` and with one of each repeated row.
 
-    Only row numbers are compared to find repeats.  Only the few rows that have any are
+    Hashes of file name and row number tell which rows may have a repeat.  Only these few are
     shuffled whole.
     """
+    row = F.when(F.col("file_name").isNotNull() & F.col("row_no").isNotNull(), F.xxhash64(*ROW))
+
     def once(raw: DataFrame, source: str) -> DataFrame:
+        repeated = raw.groupBy(row.alias("row")).agg(F.count("*").alias("n")).where("n > 1").select("row")
         kept = raw.join(copies.where(F.col("source") == source).select("file_name"), "file_name", "left_anti")
-        repeated = kept.groupBy(*ROW).agg(F.count("*").alias("n")).where("n > 1").select(*ROW)
-        return kept.join(repeated, ROW, "left_anti").select(*raw.columns).unionByName(
-            kept.join(repeated, ROW, "left_semi").dropDuplicates(ROW).select(*raw.columns))
+        marked = mark_known(kept, "_repeated", row, repeated)
+        return marked.where("NOT _repeated").select(*raw.columns).unionByName(
+            marked.where("_repeated").select(*raw.columns).dropDuplicates(ROW))
 
     return once(quiz, SOURCE_QUIZ), once(survey, SOURCE_SURVEY)
 
@@ -63,12 +66,18 @@ def main_spellings(r: DataFrame, column: str, group: Column) -> DataFrame:
 def respell(r: DataFrame, players: DataFrame, questions: DataFrame) -> DataFrame:
     """Responses with the main spelling of each player and question, and the topic of the new question.
 
-    The maps come from :func:`main_spellings`.  Only spellings that change are looked up.
+    The maps come from :func:`main_spellings`.  Only rows with a spelling that changes are
+    looked up; the others stay where they are.
     """
     columns = r.columns
-    for column, known in (("player", players), ("question", questions)):
-        changed = known.where(F.col(column) != F.col("main")).select(column, F.col("main").alias("_main"))
-        r = look_up(r, changed, column).withColumn(column, F.coalesce("_main", column)).drop("_main")
+    changed = {column: known.where(F.col(column) != F.col("main")).select(column, F.col("main").alias("_main"))
+               for column, known in (("question", questions), ("player", players))}
+    for column, known in changed.items():
+        r = mark_known(r, f"_new_{column}", F.xxhash64(column), known.select(F.xxhash64(column)))
+    moved = r.where("_new_question OR _new_player").select(*columns)
+    for column, known in changed.items():
+        moved = moved.join(known, column, "left").withColumn(column, F.coalesce("_main", column)).drop("_main")
+    r = r.where("NOT (_new_question OR _new_player)").select(*columns).unionByName(moved)
     if "topic" in columns:
         r = r.withColumn("topic", classify_topic(F.col("question")))
     return r.select(*columns)

@@ -1,12 +1,31 @@
-"""Look up rows in another table by a key that a few values may dominate."""
+"""Look up rows in another table by a key that a few values may dominate, or that few rows share."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A key with more than one row in this many is common, so there are fewer common keys than this.
 COMMON_SHARE = 1000
+#: Bits that hashes are noted in, which makes a table of at most half a million rows.
+MARKS = 2**25
+
+
+def mark_known(rows: DataFrame, name: str, key: Column, known: DataFrame) -> DataFrame:
+    """``rows`` with the flag ``name``, which is false only where the hash ``key`` isn't in ``known``.
+
+    ``known`` has one column of such hashes.  Each sets one of a fixed number of bits, and
+    these are sent to the rows, which stay where they are.  So a few rows can be picked out
+    for a join without shuffling all.  The more hashes are known, the more flags are true by
+    chance; the join has to decide.
+    """
+    bit = F.col("_place").bitwiseAND(F.lit(63)).cast("int")
+    places = known.toDF("_place").select(F.col("_place").bitwiseAND(F.lit(MARKS - 1)).alias("_place"))
+    words = (places.where("_place IS NOT NULL").groupBy(F.shiftright("_place", 6).alias("_word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")))
+    placed = rows.withColumn("_place", key.bitwiseAND(F.lit(MARKS - 1))).withColumn("_word", F.shiftright("_place", 6))
+    return (placed.join(F.broadcast(words), "_word", "left")
+            .select(*[F.col(c) for c in rows.columns], F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False)).alias(name)))
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread: tuple[str, ...] = ("file_name", "row_no")) -> DataFrame:

@@ -15,7 +15,7 @@ from quizlens.operators import responses as R
 from quizlens.operators import scores as S
 from quizlens.operators import star as ST
 from quizlens.operators.intervals import draw_sums, gain_intervals
-from quizlens.operators.lookup import look_up
+from quizlens.operators.lookup import look_up, mark_known
 from quizlens.plans import insight as I
 from tests.rows import quiz_table, survey_table
 
@@ -32,6 +32,33 @@ def test_lookup_finds_common_and_rare_keys(spark):
     assert all(got[i] == (k, *known.get(k, (None, None))) for i, k in enumerate(keys))
 
 
+def test_marks_miss_no_known_key(spark):
+    rows = spark.range(20000).select(F.when(F.col("id") % 100 != 7, F.col("id")).alias("key"))
+    known = spark.range(0, 20000, 50).select(F.xxhash64("id"))
+    got = mark_known(rows, "known", F.when(F.col("key").isNotNull(), F.xxhash64("key")), known)
+    flags = [(r.key, r.known) for r in got.collect()]
+    assert len(flags) == 20000 and all(known for key, known in flags if key is not None and key % 50 == 0)
+    assert not any(known for key, known in flags if key is None) and sum(known for _, known in flags) < 500
+
+
+def test_cleaning_moves_only_rows_that_change(spark):
+    """Rows that are shuffled come out in another order, so the others must keep theirs."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quiz = quiz_table(spark, [dict(file_name=PRE, row_no=k, player=f"p{k}", question="Who?") for k in range(1, 400)]
+                          + [dict(file_name=PRE, row_no=1, player="p1", question="Who?"), dict(file_name=PRE, row_no=400, player="P2 ", question="who ?")])
+        single, _ = H.without_copies(quiz, survey_table(spark, []), spark.createDataFrame([], "source string, file_name string"))
+        assert [r.row_no for r in single.collect() if r.row_no > 1] == list(range(2, 401)) and single.count() == 400
+        players = H.main_spellings(quiz, "player", H.player_group(F.col("player")))
+        questions = H.main_spellings(quiz, "question", H.question_group(F.col("question")))
+        got = H.respell(quiz, players, questions).collect()
+        assert [r.row_no for r in got if 2 < r.row_no < 400] == list(range(3, 400)) and len(got) == 401
+        assert {(r.player, r.question) for r in got if r.row_no in (2, 400)} == {("P2 ", "Who?")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_harmonized_rows(spark):
     def row(player, question="Who?", **more):
         return dict(file_name=PRE, player=player, question=question, correct_incorrect="Correct") | more
