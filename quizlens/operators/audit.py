@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +59,7 @@ def duplicate_export_audit(quiz: DataFrame, survey: DataFrame) -> DataFrame:
     """
     u = union_exports(quiz, survey)
     content = [F.col(c) for c in u.columns if c not in _IGNORED]
-    nulls = F.concat(*[c.isNull().cast("int").cast("string") for c in content])
+    nulls = reduce(add, [F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(content)])
     hashes = {f"_h{k}": F.xxhash64(F.lit(k), *content, nulls) for k in range(4)}
     # The halves are summed apart, as sums of whole 64-bit values would overflow.
     sums = [F.sum(half).alias(f"{name}_{i}") for name in hashes

@@ -58,7 +58,8 @@ def main_spellings(r: DataFrame, column: str, group: Column) -> DataFrame:
     counted where they lie, so a spelling that a third of them share costs one row per task.
     """
     counts = r.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("rows"))
-    named = counts.select(column, "rows", group.alias("together"))
+    # Never null, so that joining on it doesn't have the group worked out for every row before they are counted.
+    named = counts.select(column, "rows", F.coalesce(group, F.lit("")).alias("together"))
     main = named.groupBy("together").agg(F.min(F.struct((-F.col("rows")).alias("rows"), F.col(column).alias("main")))["main"].alias("main"))
     return named.join(main, "together").select(column, "main", "rows")
 

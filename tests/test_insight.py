@@ -201,3 +201,10 @@ def test_draws_over_blocks_take_all_participants(spark):
     sizes = np.array([3.0, 5.0])
     parts = [draw_sums(frame.assign(block=k), sizes, 50) for k in (0, 1)]
     assert (parts[0]["n_pre"] + parts[1]["n_pre"] == 8).all() and parts[0]["n_pre"].nunique() > 1
+
+
+def test_spellings_are_grouped_after_counting(spark):
+    rows = spark.createDataFrame([("Q?",), ("q ?",), ("Q?",), (None,)], "question string")
+    found = H.main_spellings(rows, "question", H.question_group(F.col("question")))
+    assert {tuple(x) for x in found.collect()} == {("Q?", "Q?", 2), ("q ?", "Q?", 1)}
+    assert "isnotnull(regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
