@@ -119,17 +119,17 @@ def assessment_report(quiz: DataFrame, survey: DataFrame, out: str) -> DataFrame
     r = R.conform_responses(quiz, survey)
     if r.isEmpty():
         raise ValueError("no response rows to report on")
-    # The KPI table reads its columns several times, and attempts feed three reports.  Both are
-    # written once, away from the reports; the other reports read the few columns they need.
+    # The reports read the responses many times, and attempts feed three of them.  Both are
+    # written once, away from the reports, so that raw text is typed only once.
     work = new_run_folder(spark, "assessment_work")
-    kpi_rows = write_and_read(r.select(*M.KPI_INPUTS), f"{work}/kpi_rows")
-    attempts = write_and_read(S.attempt_summary(kpi_rows), f"{work}/attempts")
+    r = write_and_read(r.select(*M.KPI_INPUTS, *P.TEXT_COLUMNS), f"{work}/responses")
+    attempts = write_and_read(S.attempt_summary(r), f"{work}/attempts")
 
     versions = {"question_list": question_list_file(r, out)}
     versions.update(timepoint_summary_reports(attempts, out))
     versions["wide_summary"] = wide_summary_report(attempts, out)
     versions["metrics_summary"] = metrics_summary_report(
-        kpi_rows, out, attempts, materialized_facts(kpi_rows, work),
+        r, out, attempts, materialized_facts(r, work),
         has_planned_change="planned_change" in {*quiz.columns, *survey.columns})
     text = _supplied_text(quiz, survey)
     versions["participant_summary"] = participant_summary_report(r, out, text)

@@ -118,3 +118,15 @@ def test_report_fails_only_without_responses(spark, scratch):
     counts = {r.output: r.rows for r in
               RP.assessment_report(quiz_table(spark, []), survey, f"{scratch}/s").collect()}
     assert counts["post_summary"] == 1 and counts["pre_summary"] == 0
+
+
+def test_reports_read_typed_responses(spark, small_folder, scratch, monkeypatch):
+    """Raw text is typed once; the reports start from what was written then."""
+    read = []
+    for name in ("question_list_file", "participant_summary_report", "top_words_report"):
+        def watched(r, *rest, write=getattr(RP, name)):
+            read.extend(r.inputFiles())
+            return write(r, *rest)
+        monkeypatch.setattr(RP, name, watched)
+    RP.assessment_report(*read_response_tables(spark, small_folder), f"{scratch}/report")
+    assert read and not any("_sheets.parquet" in f for f in read)
