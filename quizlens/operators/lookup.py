@@ -28,15 +28,20 @@ def mark_known(rows: DataFrame, name: str, key: Column, known: DataFrame) -> Dat
             .select(*[F.col(c) for c in rows.columns], F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False)).alias(name)))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread: tuple[str, ...] = ("file_name", "row_no")) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread: tuple[str, ...] = ("file_name", "row_no"),
+            growing: bool = False, counted: DataFrame | None = None) -> DataFrame:
     """Left join of ``rows`` with ``table``, which has each ``key`` once; the other columns must differ.
 
     Rows with a common key, such as a nickname that many people share, stay where they are: the
     few common keys are sent to them.  Only the others are shuffled by their key, and rows
     without one are dealt out by the ``spread`` columns.  Only the key column is read to find
     the common ones.
+
+    ``growing`` says that ``table`` grows with ``rows`` but stays much smaller.  Each task then
+    holds its part of the table in memory instead of sorting its part of the rows.  ``counted``
+    may pass what ``rows`` were before other lookups, which then aren't repeated to count keys.
     """
-    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    counts = (rows if counted is None else counted).groupBy(key).agg(F.count("*").alias("_rows"))
     total = counts.agg(F.sum("_rows").alias("_total"))
     common = (counts.join(F.broadcast(total), F.col("_rows") * COMMON_SHARE > F.col("_total"))
               .select(F.col(key).alias("_common")))
@@ -44,6 +49,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread: tuple[str, ...]
     near = (table.join(F.broadcast(common), F.col(key) == F.col("_common"))
             .select("_common", F.struct(*columns).alias("_near")))
     far = table.select(F.col(key).alias("_rare"), F.lit(0).alias("_place"), F.struct(*columns).alias("_far"))
+    if growing:
+        far = far.hint("shuffle_hash")
     shuffled = F.col("_common").isNull() & F.col(key).isNotNull()
     placed = (rows.join(F.broadcast(near), F.col(key) == F.col("_common"), "left")
               .withColumn("_rare", F.when(shuffled, F.col(key)))

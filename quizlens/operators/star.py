@@ -36,20 +36,32 @@ def _key(name: str) -> Column:
 def latest_details(r: DataFrame, details: tuple[str, ...] = ("role", "team", "experience")) -> DataFrame:
     """Each player's details, each from the latest row on which it is filled; none for null players.
 
-    The latest row has the greatest export time, then file name, then row number.
+    The latest row has the greatest export time, then file name, then row number.  A player's
+    rows of one file mostly say the same, so they are first reduced to the last of them.
     """
     age = F.struct("exported_at", "file_name", "row_no")
-    return r.groupBy("player").agg(*[
+    last = r.groupBy("player", "exported_at", "file_name", *details).agg(F.max("row_no").alias("row_no"))
+    return last.groupBy("player").agg(*[
         F.when(F.col("player").isNotNull(), F.max_by(c, F.when(F.col(c).isNotNull(), age))).alias(c) for c in details])
 
 
+def _distinct(r: DataFrame, *columns: str) -> DataFrame:
+    """Distinct values of ``columns``, for an aggregate that has to sort its rows.
+
+    Spark sorts rows to find the least of strings.  It would drop a plain ``distinct`` before
+    that and sort all responses, but it keeps one whose counts are looked at.
+    """
+    return r.groupBy(*columns).agg(F.count("*").alias("_rows")).where("_rows > 0").drop("_rows")
+
+
 def star_schema(r: DataFrame) -> Star:
     """The four tables of the typed responses ``r``; every response is kept."""
     return Star(
         latest_details(r).select(_key("participant_key"), "player", "role", "team", "experience"),
-        r.groupBy("session", "timepoint").agg(F.min("session_name").alias("session_name"))
+        _distinct(r, "session", "timepoint", "session_name")
+        .groupBy("session", "timepoint").agg(F.min("session_name").alias("session_name"))
         .select(_key("test_key"), "session", "session_name", "timepoint"),
-        r.groupBy("question").agg(F.min("topic").alias("topic")).select(_key("question_key"), "question", "topic"),
+        _distinct(r, "question", "topic").groupBy("question").agg(F.min("topic").alias("topic")).select(_key("question_key"), "question", "topic"),
         r.select(*map(_key, KEYS), "file_name", "row_no", *MEASURES))
 
 
@@ -71,6 +83,6 @@ def joined_star(star: Star) -> DataFrame:
     """The responses with the columns of the three other tables."""
     rows = star.responses
     for name, table in zip(KEYS, star[:3], strict=True):
-        rows = look_up(rows, table, name)
+        rows = look_up(rows, table, name, growing=name == "participant_key", counted=star.responses)
     return rows.select(*KEYS, "file_name", "row_no", "player", "role", "team", "experience", "session", "session_name",
                        "timepoint", "question", "topic", *MEASURES)

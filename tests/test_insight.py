@@ -203,6 +203,15 @@ def test_draws_over_blocks_take_all_participants(spark):
     assert (parts[0]["n_pre"] + parts[1]["n_pre"] == 8).all() and parts[0]["n_pre"].nunique() > 1
 
 
+def test_star_schema_sorts_no_whole_table(spark):
+    """The first aggregate over the responses needs no sorted rows."""
+    r = R.conform_responses(quiz_table(spark, [{"file_name": PRE, "player": "ann", "question": "Q?"}]))
+    for table in ST.star_schema(r)[:3]:
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        first = [line for line in plan.splitlines() if "Aggregate(" in line][-1]
+        assert "HashAggregate(" in first, plan
+
+
 def test_spellings_are_grouped_after_counting(spark):
     rows = spark.createDataFrame([("Q?",), ("q ?",), ("Q?",), (None,)], "question string")
     found = H.main_spellings(rows, "question", H.question_group(F.col("question")))
