@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,19 +12,26 @@ from pyspark.sql import functions as F
 MOST_LIKELY = 0.001
 
 
-def wrong_answers(h: DataFrame) -> DataFrame:
-    """One row per sitting, player and question on which all the player's rows give the same wrong ``answer``.
+def wrong_answers(h: DataFrame, save: Callable[[DataFrame, str], DataFrame] = lambda df, name: df.checkpoint()) -> DataFrame:
+    """One row per sitting, player and question on which all the player's rows give the same wrong answer.
 
-    ``alike`` is the chance that two wrong answers to the question agree, over all sittings.
+    ``question`` and ``answer`` are numbers, so that later steps move no texts; the table saved
+    as ``choices`` has the texts.  ``alike`` is the chance that two wrong answers to the question
+    agree, over all sittings.  ``save(df, name)`` stores a table and returns it read back.
     """
-    answers = h.where("is_correct IS NOT NULL AND player IS NOT NULL AND question IS NOT NULL")
-    wrong = (answers.groupBy("file_name", "player", "question")
-             .agg(F.bool_or("is_correct").alias("right"), F.min("answer").alias("answer"), F.max("answer").alias("last"),
-                  F.count_if(F.col("answer").isNull()).alias("blank"))
-             .where("NOT right AND blank = 0 AND answer = last").select("file_name", "player", "question", "answer"))
+    # A right or blank answer has no text here.  One such row is enough to leave the player's question out.
+    answers = (h.where("is_correct IS NOT NULL AND player IS NOT NULL AND question IS NOT NULL")
+               .select("file_name", "player", "question", F.when(~F.col("is_correct"), F.col("answer")).alias("answer")))
+    choices = save(answers.select(F.col("question").alias("question_text"), F.col("answer").alias("answer_text")).distinct()
+                   .withColumn("choice", F.monotonically_increasing_id())
+                   .withColumn("number", F.min("choice").over(Window.partitionBy("question_text"))), "choices")
+    numbered = (answers.join(choices, (F.col("question") == F.col("question_text")) & F.col("answer").eqNullSafe(F.col("answer_text")))
+                .select("file_name", "player", F.col("number").alias("question"), F.when(F.col("answer").isNull(), -1).otherwise(F.col("choice")).alias("answer")))
+    wrong = save(numbered.groupBy("file_name", "player", "question").agg(F.min("answer").alias("answer"), F.max("answer").alias("last"))
+                 .where("answer = last AND answer >= 0").drop("last"), "same_answers")
     counts = wrong.groupBy("question", "answer").agg(F.count("*").cast("double").alias("n"))
     alike = counts.groupBy("question").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n") / F.sum("n")).alias("alike"))
-    return wrong.join(alike, "question")
+    return wrong.join(save(alike, "alike"), "question")
 
 
 def _at_least(chances: Column, least: Column) -> Column:

@@ -114,7 +114,8 @@ def shared_wrong_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of participants in one sitting who share more wrong answers than chance explains."""
     out = new_run_folder(spark, "shared_wrong_answers")
     h = harmonized(spark, folder, out, ("is_correct", "answer"))
-    return CP.shared_wrong_answers(write_and_read(CP.wrong_answers(h), f"{out}/wrong_answers"))
+    wrong = CP.wrong_answers(h, lambda df, name: write_and_read(df, f"{out}/{name}"))
+    return CP.shared_wrong_answers(write_and_read(wrong, f"{out}/wrong_answers"))
 
 
 def shareable_results(spark: SparkSession, folder: str) -> DataFrame:

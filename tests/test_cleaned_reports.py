@@ -86,6 +86,22 @@ def test_copied_answers_match_all_pairs(spark):
     assert {tuple(r)[:3]: tuple(r)[3:] for r in got.collect()} == wanted and ("f1", "p3", "p30") in wanted
 
 
+def test_wrong_answers_are_compared_by_number(spark):
+    # Answers made up for the test.  Those of b and e count: a also got it right, c left it blank, d changed it.
+    rows = [("f", "01", "pre", p, "q", right, answer) for p, right, answer in
+            [("a", False, "x"), ("a", True, "y"), ("b", False, "x"), ("b", False, "x"), ("c", False, None), ("d", False, "x"), ("d", False, "z"), ("e", False, "")]]
+    saved = {}
+
+    def save(df, name):
+        saved[name] = df.checkpoint()
+        return saved[name]
+
+    wrong = copying.wrong_answers(spark.createDataFrame(rows, ANSWERS), save)
+    assert dict(wrong.dtypes) == {"file_name": "string", "player": "string", "question": "bigint", "answer": "bigint", "alike": "double"}
+    texts = wrong.join(saved["choices"], F.col("answer") == F.col("choice"))
+    assert sorted(tuple(r) for r in texts.select("player", "question_text", "answer_text", "alike").collect()) == [("b", "q", "x", 0.5), ("e", "q", "", 0.5)]
+
+
 def test_guessers_are_found(spark):
     rng = np.random.default_rng(3)
     # Times and verdicts made up for the test: a third of the answers are guesses of about two seconds.
