@@ -132,6 +132,7 @@ def test_history_ends_with_todays_figures(spark, small_folder, odd_folder):
             known = r.where(F.col("exported_at") < F.add_months(F.lit(row.month), 1).cast("timestamp"))
             wide = S.wide_summary(S.attempt_summary(known))
             assert tuple(row)[1:] == pytest.approx((*S.cohort_score_kpis(wide).first(), *S.target_attainment(wide).first()))
+        r.unpersist()
     assert history.kpi_history(r.limit(0)).count() == 0
 
 
